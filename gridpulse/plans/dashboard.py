@@ -18,6 +18,60 @@ from gridpulse.sources import Dataset, scan_readings
 SNAPSHOT_AS_OF = "2024-06-15T00:00:00Z"
 
 
+# ---------------------------------------------------------------- what each job returns, as SQL
+# Written for DuckDB over views named after the tables; the tests compare the jobs with them.
+
+_CUTOFF_SQL = "TIMESTAMPTZ '2024-06-15 00:00:00+00' - INTERVAL 30 MINUTE"
+
+LATEST_PER_DEVICE_SQL = """
+SELECT device_id, event_ts, temperature_c, humidity_pct, air_quality_index, battery_pct, status,
+       latitude, longitude, building, floor, latency_ms
+FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_ts DESC, id DESC) AS rn FROM readings)
+WHERE rn = 1
+"""
+ORDERED_DEVICES_SQL = f"SELECT * FROM ({LATEST_PER_DEVICE_SQL}) ORDER BY device_id"
+ONLINE_DEVICES_SQL = f"SELECT * FROM ({LATEST_PER_DEVICE_SQL}) WHERE status = 'online'"
+LOW_BATTERY_DEVICES_SQL = f"SELECT * FROM ({LATEST_PER_DEVICE_SQL}) WHERE battery_pct <= 20"
+DEVICE_POSITIONS_SQL = f"SELECT latitude AS lat, longitude AS lon FROM ({LATEST_PER_DEVICE_SQL})"
+ONLINE_COUNT_SQL = f"SELECT count(*) FILTER (WHERE status = 'online') AS online_cnt FROM ({LATEST_PER_DEVICE_SQL})"
+LOW_BATTERY_COUNT_SQL = f"SELECT count(*) FILTER (WHERE battery_pct <= 20) AS low_battery FROM ({LATEST_PER_DEVICE_SQL})"
+STATUS_DISTRIBUTION_SQL = (f"SELECT status, count(*) AS count FROM ({LATEST_PER_DEVICE_SQL}) "
+                           "WHERE status IS NOT NULL GROUP BY status")
+RANKED_STATUSES_SQL = f"SELECT * FROM ({STATUS_DISTRIBUTION_SQL}) ORDER BY count DESC, status"
+SILENT_DEVICES_SQL = f"""
+SELECT device_id, building, event_ts AS last_event_ts,
+       (epoch_us(TIMESTAMPTZ '2024-06-15 00:00:00+00') - epoch_us(event_ts)) // 60000000 AS minutes_silent
+FROM ({LATEST_PER_DEVICE_SQL})
+WHERE status = 'online' AND event_ts <= {_CUTOFF_SQL}
+"""
+RECENT_READINGS_SQL = f"SELECT * FROM readings WHERE event_ts > {_CUTOFF_SQL}"
+_ROLLUP_SELECT_SQL = """
+SELECT timezone('UTC', date_trunc('minute', timezone('UTC', event_ts))) AS ts_minute, building,
+       avg(temperature_c) AS avg_temp, avg(humidity_pct) AS avg_hum, avg(latency_ms) AS avg_latency,
+       count(*) AS events
+"""
+MINUTE_ROLLUP_SQL = f"{_ROLLUP_SELECT_SQL} FROM readings WHERE event_ts > {_CUTOFF_SQL} GROUP BY 1, 2"
+MINUTE_ROLLUP_HISTORY_SQL = f"{_ROLLUP_SELECT_SQL} FROM readings GROUP BY 1, 2"
+LIMIT_ROLLUP_SQL = f"SELECT * FROM ({MINUTE_ROLLUP_SQL}) ORDER BY ts_minute, building LIMIT 5000"
+RECENT_EVENT_COUNT_SQL = f"SELECT CAST(coalesce(sum(events), 0) AS BIGINT) AS events_30m FROM ({LIMIT_ROLLUP_SQL})"
+MEAN_LATENCY_SQL = (f"SELECT coalesce(CAST(trunc(avg(avg_latency)) AS BIGINT), 0) AS avg_latency "
+                    f"FROM ({LIMIT_ROLLUP_SQL})")
+FLEET_KPIS_SQL = f"""
+SELECT o.online_cnt, e.events_30m, m.avg_latency, b.low_battery
+FROM ({ONLINE_COUNT_SQL}) o, ({RECENT_EVENT_COUNT_SQL}) e, ({MEAN_LATENCY_SQL}) m, ({LOW_BATTERY_COUNT_SQL}) b
+"""
+TEMPERATURE_PIVOT_SQL = f"""
+PIVOT (SELECT ts_minute, building, avg_temp FROM ({LIMIT_ROLLUP_SQL})
+       WHERE avg_temp IS NOT NULL AND NOT isnan(avg_temp))
+ON building USING first(avg_temp) GROUP BY ts_minute ORDER BY ts_minute
+"""
+HUMIDITY_PIVOT_SQL = f"""
+PIVOT (SELECT ts_minute, building, avg_hum FROM ({LIMIT_ROLLUP_SQL})
+       WHERE avg_hum IS NOT NULL AND NOT isnan(avg_hum))
+ON building USING first(avg_hum) GROUP BY ts_minute ORDER BY ts_minute
+"""
+
+
 def _readings(spark: SparkSession, root: str) -> DataFrame:
     return scan_readings(spark, Dataset(root).path("readings"))
 

@@ -53,8 +53,10 @@ def scan_trips(spark: SparkSession, *paths: str, fields_only: bool = True) -> Da
     return _scan(spark, schemas.TRIP_FIELDS if fields_only else schemas.TRIPS, *paths)
 
 
-def scan_zones(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """The zone lookup, shipped as CSV with a header row (or Parquet)."""
+def scan_zones(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """The zone lookup.  It ships as CSV with a header row; a ``.parquet`` path (or
+    ``fmt="parquet"``) reads a Parquet copy with the same columns."""
+    fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if fmt == "csv":
         return spark.read.schema(schemas.ZONES).option("header", True).csv(path)
     return _scan(spark, schemas.ZONES, path)
