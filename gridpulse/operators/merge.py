@@ -29,10 +29,10 @@ ROLLUP_DATE = "rollup_date"
 # Order in which candidate rows of one device compete; the greatest wins.  Stored rows
 # carry NULL arrival fields and is_new = false, so among them the id decides, and a new
 # row beats a stored row of equal event time.
-_LATEST_ORDER = ["event_ts", "is_new", "ingest_ts", "partition", "offset", "id"]
+LATEST_ORDER = ["event_ts", "is_new", "ingest_ts", "partition", "offset", "id"]
 
 
-def _candidates(rows: DataFrame, is_new: bool) -> DataFrame:
+def candidates(rows: DataFrame, is_new: bool) -> DataFrame:
     cols = {c: F.col(c) for c in LATEST_COLUMNS}
     cols["is_new"] = F.lit(is_new)
     for c, t in (("ingest_ts", "timestamp"), ("partition", "int"), ("offset", "long"), ("id", "long")):
@@ -42,14 +42,14 @@ def _candidates(rows: DataFrame, is_new: bool) -> DataFrame:
 
 def newest_per_device(candidates: DataFrame) -> DataFrame:
     winner = F.max_by(F.struct(*[F.col(c) for c in LATEST_COLUMNS]),
-                      F.struct(*[F.col(c) for c in _LATEST_ORDER])).alias("w")
+                      F.struct(*[F.col(c) for c in LATEST_ORDER])).alias("w")
     return candidates.groupBy("device_id").agg(winner).select("w.*")
 
 
 def latest_state_rows(stored_latest: DataFrame, new_rows: DataFrame) -> DataFrame:
     """One row per device over stored latest rows and new rows (as a DataFrame, not stored)."""
-    old = _candidates(stored_latest, False)
-    new = _candidates(new_rows, True)
+    old = candidates(stored_latest, False)
+    new = candidates(new_rows, True)
     return newest_per_device(old.unionByName(new))
 
 
@@ -71,13 +71,13 @@ def merge_latest_state(spark: SparkSession, path: str, new_rows: DataFrame, stag
     The recomputed buckets are staged first, because a Parquet folder cannot be read and
     overwritten by the same job.
     """
-    fresh = newest_per_device(_candidates(new_rows, True)).withColumn(
+    fresh = newest_per_device(candidates(new_rows, True)).withColumn(
         KEY_BUCKET, key_bucket(F.col("device_id"), buckets))
     touched = fresh.select(KEY_BUCKET).distinct()
     stored = spark.read.parquet(path)
     stored_touched = stored.join(F.broadcast(touched), KEY_BUCKET, "left_semi")
     merged = newest_per_device(
-        _candidates(stored_touched, False).unionByName(_candidates(fresh, True)))
+        candidates(stored_touched, False).unionByName(candidates(fresh, True)))
     (merged.withColumn(KEY_BUCKET, key_bucket(F.col("device_id"), buckets))
      .write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(staging))
     overwrite_partitions(spark.read.parquet(staging), path, [KEY_BUCKET])

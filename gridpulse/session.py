@@ -2,8 +2,8 @@
 
 Jobs that need to materialise intermediate tables (streaming sinks, checkpoints,
 upsert targets) write them under the folder the cluster names in
-``spark.checkpoint.dir``.  The library never invents a machine-local folder: a
-session without that setting is a configuration error.
+``spark.checkpoint.dir``.  Without that setting they fall back to the session's
+table warehouse; the library never invents a machine-local folder.
 """
 
 from __future__ import annotations
@@ -42,13 +42,20 @@ def local_session(app_name: str = "gridpulse", cores: int = 8, checkpoint_dir: s
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and materialised tables."""
+    """The cluster-wide folder for checkpoints and materialised tables.
+
+    This is ``spark.checkpoint.dir`` when the session names one (or the context's
+    checkpoint folder); otherwise the session's table warehouse, which a cluster keeps on
+    storage every executor reaches.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         try:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")

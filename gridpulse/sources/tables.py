@@ -24,6 +24,13 @@ class Dataset:
         return f"{self.root.rstrip('/')}/{table}.parquet"
 
 
+def stream_glob(path: str) -> str:
+    """The table path as a one-name glob, so a file stream can read a table stored as a
+    single Parquet file as well as one stored as a folder of files."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _scan(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
