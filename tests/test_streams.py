@@ -76,14 +76,14 @@ def test_latest_state_stream_over_shuffled_batches(spark, scratch):
     query.awaitTermination()
     assert len(query.recentProgress) >= 6
     got = st.read_latest_state(spark, f"{base}/table")
-    expected = duck_over(root).execute(db.LATEST_PER_DEVICE_SQL).to_arrow_table()
+    expected = duck_over(root).sql(db.LATEST_PER_DEVICE_SQL).to_arrow_table()
     assert compare(got.toArrow(), expected) is None
 
 
 def test_minute_rollup_stream_equals_history_when_in_order(spark):
     root = data_dir("sf0.01")
     got = plan.minute_rollup_stream(spark, root)
-    expected = duck_over(root).execute(db.MINUTE_ROLLUP_HISTORY_SQL).to_arrow_table()
+    expected = duck_over(root).sql(db.MINUTE_ROLLUP_HISTORY_SQL).to_arrow_table()
     assert compare(got.toArrow(), expected) is None
 
 
