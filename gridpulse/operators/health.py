@@ -4,8 +4,9 @@ Every operator here is a grouped aggregate with a map-side partial step (counts,
 moments, sketches), so a device or building holding a large share of all rows is
 reduced inside each input partition before anything crosses the network.  Where rows
 must be compared with their group (anomalies, drift), the group is aggregated first and
-the small result is joined back; adaptive execution broadcasts it when its measured size
-allows and otherwise splits skewed partitions of the large side.
+the small result is joined back: it is broadcast when a bounded count proves it small, and
+otherwise the planner shuffles both sides, with adaptive execution splitting skewed
+partitions of the large side.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.functions import as_timestamp, utc_date, utc_hour
+from gridpulse.operators.joins import broadcast_if_small
 from gridpulse.schemas import READING_COLUMNS
 
 _US_PER_DAY = 86_400 * 1_000_000
@@ -61,10 +63,13 @@ def temperature_anomalies(readings: DataFrame, sigmas: float = 3.0) -> DataFrame
     valid = (readings.filter(t.isNotNull() & ~F.isnan(t))
              .select("id", "device_id", "event_ts", "building", "temperature_c",
                      utc_hour(F.col("event_ts")).alias("hour")))
+    # One row per building and hour, stored once so that its size can be checked and the
+    # readings joined to it without a shuffle when it is small.
     stats = (valid.groupBy("building", "hour")
              .agg(F.avg(t).alias("bucket_mean"), F.stddev_pop(t).alias("bucket_std"))
-             .filter(F.col("bucket_std") > 0))
-    return (valid.join(stats, ["building", "hour"])
+             .filter(F.col("bucket_std") > 0)
+             .checkpoint())
+    return (valid.join(broadcast_if_small(stats), ["building", "hour"])
             .filter(F.abs(t - F.col("bucket_mean")) > F.lit(sigmas) * F.col("bucket_std"))
             .select("id", "device_id", "event_ts", "building", "temperature_c", "bucket_mean", "bucket_std",
                     ((t - F.col("bucket_mean")) / F.col("bucket_std")).alias("z")))

@@ -55,8 +55,12 @@ def latest_state_rows(stored_latest: DataFrame, new_rows: DataFrame) -> DataFram
 
 def write_latest_state(latest: DataFrame, path: str, buckets: int = STATE_BUCKETS) -> None:
     """Store a latest-state table bucketed by device."""
-    (latest.withColumn(KEY_BUCKET, key_bucket(F.col("device_id"), buckets))
-     .write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(path))
+    _write_buckets(latest.withColumn(KEY_BUCKET, key_bucket(F.col("device_id"), buckets)), path)
+
+
+def _write_buckets(keyed: DataFrame, path: str) -> None:
+    # One row per device: shuffling on the bucket first gives one file per bucket.
+    keyed.repartition(KEY_BUCKET).write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(path)
 
 
 def read_latest_state(spark: SparkSession, path: str) -> DataFrame:
@@ -71,15 +75,16 @@ def merge_latest_state(spark: SparkSession, path: str, new_rows: DataFrame, stag
     The recomputed buckets are staged first, because a Parquet folder cannot be read and
     overwritten by the same job.
     """
+    # One row per device, read twice below: stored once in the checkpoint folder so the new
+    # rows are classified and reduced a single time.
     fresh = newest_per_device(candidates(new_rows, True)).withColumn(
-        KEY_BUCKET, key_bucket(F.col("device_id"), buckets))
+        KEY_BUCKET, key_bucket(F.col("device_id"), buckets)).checkpoint()
     touched = fresh.select(KEY_BUCKET).distinct()
     stored = spark.read.parquet(path)
     stored_touched = stored.join(F.broadcast(touched), KEY_BUCKET, "left_semi")
     merged = newest_per_device(
         candidates(stored_touched, False).unionByName(candidates(fresh, True)))
-    (merged.withColumn(KEY_BUCKET, key_bucket(F.col("device_id"), buckets))
-     .write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(staging))
+    _write_buckets(merged.withColumn(KEY_BUCKET, key_bucket(F.col("device_id"), buckets)), staging)
     overwrite_partitions(spark.read.parquet(staging), path, [KEY_BUCKET])
 
 
@@ -116,7 +121,8 @@ def rollup_from_parts(parts: DataFrame) -> DataFrame:
 
 
 def write_rollup_parts(parts: DataFrame, path: str) -> None:
-    (parts.withColumn(ROLLUP_DATE, utc_date(F.col("ts_minute")))
+    # A date holds at most minutes x buildings rows, so one file per date suffices.
+    (parts.withColumn(ROLLUP_DATE, utc_date(F.col("ts_minute"))).repartition(ROLLUP_DATE)
      .write.mode("errorifexists").partitionBy(ROLLUP_DATE).parquet(path))
 
 
@@ -126,7 +132,8 @@ def read_rollup(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_rollup_parts(spark: SparkSession, path: str, new_rows: DataFrame, staging: str) -> None:
     """Fold new readings into the stored rollup at ``path``; only touched dates are rewritten."""
-    fresh = rollup_parts(new_rows).withColumn(ROLLUP_DATE, utc_date(F.col("ts_minute")))
+    # One row per touched minute and building, read twice below: checkpointed once.
+    fresh = rollup_parts(new_rows).withColumn(ROLLUP_DATE, utc_date(F.col("ts_minute"))).checkpoint()
     touched = fresh.select(ROLLUP_DATE).distinct()
     stored = spark.read.parquet(path).join(F.broadcast(touched), ROLLUP_DATE, "left_semi")
     cols = ["ts_minute", "building", *_PART_COLUMNS]

@@ -201,10 +201,12 @@ def late_arrivals(spark: SparkSession, root: str, minutes: int = DEFAULT_HORIZON
                .agg(F.max_by(F.struct("is_new", "partition", "offset"),
                              F.struct(*[F.col(c) for c in mg.LATEST_ORDER])).alias("w"))
                .filter(F.col("w.is_new"))
-               .select("device_id", F.col("w.partition").alias("_wp"), F.col("w.offset").alias("_wo")))
+               .select("device_id", F.col("w.partition").alias("_wp"), F.col("w.offset").alias("_wo"))
+               .checkpoint())
     arrival = new.select("partition", "offset", "device_id", "event_ts", "ingest_ts",
                          seconds_between(F.col("ingest_ts"), F.col("event_ts")).alias("delay_seconds"))
-    # ``winners`` holds one row per device, so it is bounded by the fleet size.
+    # ``winners`` holds one row per device, stored once by the checkpoint; it is broadcast
+    # only when its checked size allows.
     flagged = arrival.join(broadcast_if_small(winners), "device_id", "left")
     horizon_us = F.lit(minutes * 60_000_000)
     return flagged.select(
