@@ -81,6 +81,7 @@ def merge_latest_state(spark: SparkSession, path: str, new_rows: DataFrame, stag
         KEY_BUCKET, key_bucket(F.col("device_id"), buckets)).checkpoint()
     touched = fresh.select(KEY_BUCKET).distinct()
     stored = spark.read.parquet(path)
+    # At most ``buckets`` rows by construction, so the broadcast is bounded.
     stored_touched = stored.join(F.broadcast(touched), KEY_BUCKET, "left_semi")
     merged = newest_per_device(
         candidates(stored_touched, False).unionByName(candidates(fresh, True)))
@@ -135,6 +136,7 @@ def merge_rollup_parts(spark: SparkSession, path: str, new_rows: DataFrame, stag
     # One row per touched minute and building, read twice below: checkpointed once.
     fresh = rollup_parts(new_rows).withColumn(ROLLUP_DATE, utc_date(F.col("ts_minute"))).checkpoint()
     touched = fresh.select(ROLLUP_DATE).distinct()
+    # One row per touched UTC date: bounded by the calendar span of the new rows.
     stored = spark.read.parquet(path).join(F.broadcast(touched), ROLLUP_DATE, "left_semi")
     cols = ["ts_minute", "building", *_PART_COLUMNS]
     merged = combine_parts(stored.select(*cols).unionByName(fresh.select(*cols)))
