@@ -8,7 +8,7 @@ reduced inside each input partition before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions import as_timestamp, minute_of, utc_date
@@ -121,6 +121,36 @@ def minute_rollup(readings: DataFrame) -> DataFrame:
             .agg(*rollup_aggregates()).select(*ROLLUP_COLUMNS))
 
 
+def rollup_gaps(readings: DataFrame) -> DataFrame:
+    """Runs of whole UTC minutes with no reading of a building, between its first and last
+    reading minute: where the rollup, which does no gap filling, has no bucket.
+
+    Readings are first reduced to their distinct (building, minute) pairs.  Gaps inside a
+    UTC day come from ordering each building-day's minutes (at most 1,440 rows per
+    group); gaps that cross days, including whole silent days, from ordering each
+    building's per-day first and last minute (one row per day).  No group ever holds more
+    than a day of minutes, however many rows a building has.
+    """
+    minutes = (readings.select("building", minute_of(F.col("event_ts")).alias("ts_minute")).distinct()
+               .withColumn("_day", utc_date(F.col("ts_minute"))))
+    inside = minutes.select(
+        "building", "ts_minute",
+        F.lag("ts_minute").over(Window.partitionBy("building", "_day").orderBy("ts_minute")).alias("_prev"))
+    days = minutes.groupBy("building", "_day").agg(F.min("ts_minute").alias("_first"),
+                                                    F.max("ts_minute").alias("_last"))
+    across = days.select(
+        "building", F.col("_first").alias("ts_minute"),
+        F.lag("_last").over(Window.partitionBy("building").orderBy("_day")).alias("_prev"))
+    missing = (F.unix_micros("ts_minute") - F.unix_micros("_prev")) / F.lit(60_000_000) - F.lit(1)
+    one_minute = F.make_dt_interval(mins=F.lit(1))
+    return (inside.unionByName(across)
+            .filter(F.col("_prev").isNotNull())
+            .withColumn("missing_minutes", missing.cast("long"))
+            .filter(F.col("missing_minutes") > 0)
+            .select("building", (F.col("_prev") + one_minute).alias("gap_start"),
+                    (F.col("ts_minute") - one_minute).alias("gap_end"), "missing_minutes"))
+
+
 def limit_rollup(rollup: DataFrame, limit_rows: int | None = DEFAULT_LIMIT_ROWS) -> DataFrame:
     """Buckets in (minute, building) order, keeping the oldest ``limit_rows``."""
     ordered = rollup.orderBy("ts_minute", "building")

@@ -51,6 +51,15 @@ SELECT timezone('UTC', date_trunc('minute', timezone('UTC', event_ts))) AS ts_mi
        count(*) AS events
 """
 MINUTE_ROLLUP_SQL = f"{_ROLLUP_SELECT_SQL} FROM readings WHERE event_ts > {_CUTOFF_SQL} GROUP BY 1, 2"
+ROLLUP_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT building, timezone('UTC', date_trunc('minute', timezone('UTC', event_ts))) AS ts_minute
+           FROM readings),
+     p AS (SELECT building, ts_minute, lag(ts_minute) OVER (PARTITION BY building ORDER BY ts_minute) AS prev
+           FROM m)
+SELECT building, prev + INTERVAL 1 MINUTE AS gap_start, ts_minute - INTERVAL 1 MINUTE AS gap_end,
+       CAST((epoch_us(ts_minute) - epoch_us(prev)) // 60000000 - 1 AS BIGINT) AS missing_minutes
+FROM p WHERE prev IS NOT NULL AND ts_minute - prev > INTERVAL 1 MINUTE
+"""
 MINUTE_ROLLUP_HISTORY_SQL = f"{_ROLLUP_SELECT_SQL} FROM readings GROUP BY 1, 2"
 LIMIT_ROLLUP_SQL = f"SELECT * FROM ({MINUTE_ROLLUP_SQL}) ORDER BY ts_minute, building LIMIT 5000"
 RECENT_EVENT_COUNT_SQL = f"SELECT CAST(coalesce(sum(events), 0) AS BIGINT) AS events_30m FROM ({LIMIT_ROLLUP_SQL})"
@@ -180,6 +189,11 @@ def minute_rollup_history(spark: SparkSession, root: str) -> DataFrame:
     return tm.minute_rollup(_readings(spark, root))
 
 
+def rollup_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes over all history where a building has no rollup bucket, as runs per building."""
+    return tm.rollup_gaps(_readings(spark, root))
+
+
 def limit_rollup(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF,
                  limit_rows: int | None = tm.DEFAULT_LIMIT_ROWS) -> DataFrame:
     return _buckets(_readings(spark, root), as_of, tm.DEFAULT_HORIZON_MINUTES, limit_rows)

@@ -58,6 +58,10 @@ def split_rejects(spark: SparkSession, root: str) -> DataFrame:
     return ig.split_rejects(_messages(spark, root))
 
 
+def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ig.reject_summary(_messages(spark, root))
+
+
 def ingest_latency(spark: SparkSession, root: str) -> DataFrame:
     return ig.ingest_latency(_messages(spark, root))
 

@@ -299,3 +299,27 @@ def test_repeated_payloads_give_two_rows(spark):
     assert len(rows) == 2 and rows[0]["id"] != rows[1]["id"]
     repeated = ig.repeated_messages(messages).collect()
     assert [(r["copies"], r["partitions"]) for r in repeated] == [(2, 2)]
+
+
+def test_reject_summary_counts_python_rejects(spark, folder):
+    want: dict = {}
+    for r in records(folder):
+        why = reason(r["value"])
+        if why is None:
+            continue
+        ts = r["timestamp"].replace(tzinfo=dt.timezone.utc) if r["timestamp"].tzinfo is None else r["timestamp"]
+        hour = ts.replace(minute=0, second=0, microsecond=0)
+        entry = want.setdefault((why, hour), {"records": 0, "partitions": set(), "ts": []})
+        entry["records"] += 1
+        entry["partitions"].add(r["partition"])
+        entry["ts"].append(ts)
+    got = plan.reject_summary(spark, data_dir(folder)).collect()
+    assert len(got) == len(want)
+    for row in got:
+        hour = row["hour"].replace(tzinfo=dt.timezone.utc) if row["hour"].tzinfo is None else row["hour"]
+        w = want[(row["reject_reason"], hour)]
+        assert row["records"] == w["records"]
+        assert row["partitions"] == len(w["partitions"])
+        first = row["first_timestamp"]
+        first = first.replace(tzinfo=dt.timezone.utc) if first.tzinfo is None else first
+        assert first == min(w["ts"])
