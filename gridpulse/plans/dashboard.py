@@ -109,10 +109,17 @@ class DashboardSnapshot:
 
 def refresh(readings: DataFrame, as_of, minutes: int = tm.DEFAULT_HORIZON_MINUTES,
             limit_rows: int | None = tm.DEFAULT_LIMIT_ROWS, threshold: int = tm.DEFAULT_LOW_BATTERY,
-            buildings: list[str] | None = None) -> DashboardSnapshot:
-    """One refresh: the two shared results are persisted once and everything derives from them."""
-    latest = tm.latest_per_device(readings).persist()
-    buckets = _buckets(readings, as_of, minutes, limit_rows).persist()
+            buildings: list[str] | None = None, cache: bool = True) -> DashboardSnapshot:
+    """One refresh: everything derives from the two shared results.
+
+    With ``cache`` the shared results are persisted once for all outputs, and the caller
+    releases them after writing (``DashboardSnapshot.release``).  Without it each output
+    recomputes them, which suits reading a single output such as the indicators.
+    """
+    latest = tm.latest_per_device(readings)
+    buckets = _buckets(readings, as_of, minutes, limit_rows)
+    if cache:
+        latest, buckets = latest.persist(), buckets.persist()
     return DashboardSnapshot(
         latest=latest,
         buckets=buckets,
@@ -129,8 +136,12 @@ def refresh(readings: DataFrame, as_of, minutes: int = tm.DEFAULT_HORIZON_MINUTE
 
 
 def refresh_dashboard(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
-    """The four fleet indicators of one refresh (the other outputs are on the snapshot)."""
-    return refresh(_readings(spark, root), as_of).kpis
+    """The four fleet indicators of one refresh (the other outputs are on the snapshot).
+
+    The indicators read each shared result once, so nothing is cached and nothing is left
+    for the caller to release.
+    """
+    return refresh(_readings(spark, root), as_of, cache=False).kpis
 
 
 def latest_per_device(spark: SparkSession, root: str) -> DataFrame:
