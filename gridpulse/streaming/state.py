@@ -4,7 +4,9 @@
   (event_ts, id) order.  After each micro-batch the changed devices are upserted into a
   latest-state table: each batch's changes land in their own ``batch=<id>`` folder,
   overwritten when a batch is retried, and readers take the row of the newest batch per
-  device.  No row is ever dropped for lateness.
+  device.  Every few batches one batch writes the whole table, and readers skip the
+  batches before it, so reads stay bounded however long the stream runs.  No row is
+  ever dropped for lateness.
 * ``start_minute_rollup`` keeps one-minute event-time windows per building behind a
   watermark, which bounds state; rows older than the watermark are dropped, which is the
   price of bounded state.  Changed windows are upserted the same way.
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,20 +28,57 @@ from gridpulse.operators import telemetry as tm
 from gridpulse.schemas import LATEST_COLUMNS, ROLLUP_COLUMNS
 
 BATCH = "batch"
+# Marker of the newest compacted batch; Parquet readers skip folders starting with "_".
+COMPACTED = "_compacted"
 DEFAULT_LATENESS = "30 minutes"
 DEFAULT_REFRESH = "2 seconds"
+# Every this many micro-batches, the batch writes the whole current table instead of its changes.
+DEFAULT_COMPACT_EVERY = 20
 
 
-def _upsert_by_batch(path: str) -> Callable[[DataFrame, int], None]:
+def compacted_base(spark: SparkSession, path: str) -> int:
+    """The newest batch that holds the whole table (0 before the first compaction)."""
+    try:
+        row = spark.read.parquet(f"{path}/{COMPACTED}").agg(F.max(BATCH)).first()
+    except AnalysisException:
+        return 0
+    return int(row[0]) if row and row[0] is not None else 0
+
+
+def _newest_rows(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    newest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(BATCH)).alias("r")
+    return rows.groupBy(*keys).agg(newest).select("r.*")
+
+
+def _upsert_by_batch(path: str, keys: list[str], columns: list[str],
+                     compact_every: int | None = DEFAULT_COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """The micro-batch writer of a keyed table kept as one folder per batch.
+
+    A batch writes its changed rows to ``batch=<id>``, overwritten when the batch is
+    retried.  Every ``compact_every`` batches it writes the newest row of every key instead
+    (the batches since the last compaction folded with its own changes), then records its
+    id in the marker, so readers can skip every older batch.  A reader that sees an older
+    marker still gets the right rows, only from more folders.
+    """
     def write(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        out = f"{path}/{BATCH}={batch_id}"
+        if not compact_every or batch_id == 0 or batch_id % compact_every:
+            changed.write.mode("overwrite").parquet(out)
+            return
+        spark = changed.sparkSession
+        base = compacted_base(spark, path)
+        earlier = spark.read.parquet(path).filter((F.col(BATCH) >= base) & (F.col(BATCH) < batch_id))
+        whole = _newest_rows(earlier.select(*columns, BATCH)
+                             .unionByName(changed.select(*columns).withColumn(BATCH, F.lit(batch_id))),
+                             keys, columns)
+        whole.write.mode("overwrite").parquet(out)
+        spark.createDataFrame([(batch_id,)], f"{BATCH} long").write.mode("overwrite").parquet(f"{path}/{COMPACTED}")
     return write
 
 
 def _newest_batch(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
     rows = spark.read.parquet(path)
-    newest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(BATCH)).alias("r")
-    return rows.groupBy(*keys).agg(newest).select("r.*")
+    return _newest_rows(rows.filter(F.col(BATCH) >= compacted_base(spark, path)), keys, columns)
 
 
 def latest_state_updates(readings: DataFrame) -> DataFrame:
@@ -46,11 +86,12 @@ def latest_state_updates(readings: DataFrame) -> DataFrame:
     return tm.latest_rows(readings, ["event_ts", "id"])
 
 
-def start_latest_state(readings: DataFrame, table: str, checkpoint: str,
-                       available_now: bool = False) -> StreamingQuery:
+def start_latest_state(readings: DataFrame, table: str, checkpoint: str, available_now: bool = False,
+                       compact_every: int | None = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Keep the latest-state table at ``table`` current from a stream of stored readings."""
+    upsert = _upsert_by_batch(table, ["device_id"], LATEST_COLUMNS, compact_every)
     writer = (latest_state_updates(readings).writeStream.outputMode("update")
-              .foreachBatch(_upsert_by_batch(table)).option("checkpointLocation", checkpoint))
+              .foreachBatch(upsert).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -69,10 +110,12 @@ def minute_rollup_updates(readings: DataFrame, lateness: str = DEFAULT_LATENESS)
 
 
 def start_minute_rollup(readings: DataFrame, table: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                        available_now: bool = False) -> StreamingQuery:
+                        available_now: bool = False,
+                        compact_every: int | None = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Keep the windowed rollup at ``table`` current; each batch upserts its changed windows."""
+    upsert = _upsert_by_batch(table, ["ts_minute", "building"], ROLLUP_COLUMNS, compact_every)
     writer = (minute_rollup_updates(readings, lateness).writeStream.outputMode("update")
-              .foreachBatch(_upsert_by_batch(table)).option("checkpointLocation", checkpoint))
+              .foreachBatch(upsert).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

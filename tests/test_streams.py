@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -65,16 +66,19 @@ def test_resume_equals_one_run_and_quarantines_once(spark, scratch):
     assert compare(quarantined.toArrow(), expected.toArrow()) is None
 
 
-def test_latest_state_stream_over_shuffled_batches(spark, scratch):
+@pytest.mark.parametrize("compact_every", [None, 2])
+def test_latest_state_stream_over_shuffled_batches(spark, scratch, compact_every):
     root = data_dir("sf0.01")
     shuffled = f"{scratch}/shuffled-{uuid.uuid4().hex[:8]}"
     scan_readings(spark, Dataset(root).path("readings")).orderBy(F.rand(7)).repartition(6).write.parquet(shuffled)
     base = f"{scratch}/latest-{uuid.uuid4().hex[:8]}"
     stream = spark.readStream.schema(scan_readings(spark, shuffled).schema).option("maxFilesPerTrigger", 1) \
         .parquet(shuffled)
-    query = st.start_latest_state(stream, f"{base}/table", f"{base}/ckpt", available_now=True)
+    query = st.start_latest_state(stream, f"{base}/table", f"{base}/ckpt", available_now=True,
+                                  compact_every=compact_every)
     query.awaitTermination()
     assert len(query.recentProgress) >= 6
+    assert st.compacted_base(spark, f"{base}/table") == (0 if compact_every is None else 4)
     got = st.read_latest_state(spark, f"{base}/table")
     expected = duck_over(root).sql(db.LATEST_PER_DEVICE_SQL).to_arrow_table()
     assert compare(got.toArrow(), expected) is None
@@ -87,6 +91,27 @@ def test_minute_rollup_stream_equals_history_when_in_order(spark):
     assert compare(got.toArrow(), expected) is None
 
 
+def test_minute_rollup_stream_compacts_and_equals_history(spark, scratch):
+    root = data_dir("sf0.01")
+    readings = scan_readings(spark, Dataset(root).path("readings"))
+    base = f"{scratch}/rollup-{uuid.uuid4().hex[:8]}"
+    cuts = ["2024-06-12 00:00:00", "2024-06-13 00:00:00", "2024-06-13 12:00:00", "2024-06-14 00:00:00",
+            "2024-06-14 12:00:00", "2030-01-01 00:00:00"]
+    # One appended file per event-time slice, so the stream reads them in event order.
+    readings.filter(F.col("event_ts") < F.lit(cuts[0]).cast("timestamp")).write.parquet(f"{base}/in")
+    for lo, hi in zip(cuts, cuts[1:]):
+        part = readings.filter((F.col("event_ts") >= F.lit(lo).cast("timestamp"))
+                               & (F.col("event_ts") < F.lit(hi).cast("timestamp")))
+        part.coalesce(1).write.mode("append").parquet(f"{base}/in")
+    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
+    query = st.start_minute_rollup(stream, f"{base}/table", f"{base}/ckpt", available_now=True, compact_every=2)
+    query.awaitTermination()
+    assert st.compacted_base(spark, f"{base}/table") >= 2
+    got = st.read_minute_rollup(spark, f"{base}/table")
+    expected = duck_over(root).sql(db.MINUTE_ROLLUP_HISTORY_SQL).to_arrow_table()
+    assert compare(got.toArrow(), expected) is None
+
+
 def _ranked_latest(rows, order):
     w = Window.partitionBy("device_id").orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(*LATEST_COLUMNS)
