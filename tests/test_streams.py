@@ -6,6 +6,8 @@ computed another way (window ranking, plain aggregates or DuckDB SQL).
 
 from __future__ import annotations
 
+import os
+import time
 import uuid
 
 import pytest
@@ -18,7 +20,7 @@ from gridpulse.plans import dashboard as db
 from gridpulse.plans import ingest as plan
 from gridpulse.schemas import LATEST_COLUMNS, READING_COLUMNS
 from gridpulse.sources import Dataset, scan_messages, scan_readings, sinks
-from gridpulse.sources.topic import read_file_topic, write_file_topic
+from gridpulse.sources.topic import kafka_read_options, kafka_write_options, read_file_topic, write_file_topic
 from gridpulse.streaming import ingest as si
 from gridpulse.streaming import state as st
 from tests.conftest import data_dir, duck_over
@@ -148,3 +150,41 @@ def test_late_arrivals_agree_with_merge(spark):
     joined = winners.join(merged.select("device_id", F.col("event_ts").alias("m_ts")), "device_id")
     assert joined.filter("event_ts != m_ts").count() == 0
     assert winners.groupBy("device_id").count().filter("count > 1").count() == 0
+
+
+def test_refresh_stream_stores_every_output(spark, scratch):
+    root = data_dir("sf0.001")
+    base = f"{scratch}/refresh-{uuid.uuid4().hex[:8]}"
+    readings_path = Dataset(root).path("readings")
+    query = st.start_refresh(spark, lambda: scan_readings(spark, readings_path), f"{base}/out",
+                             f"{base}/ckpt", period="1 second")
+    try:
+        deadline = time.time() + 120
+        while not os.path.exists(f"{base}/out/buckets/_SUCCESS") and time.time() < deadline:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert os.path.exists(f"{base}/out/buckets/_SUCCESS")
+    # Ticks carry the current time, so the 30-minute horizon over the stored history is empty.
+    kpis = spark.read.parquet(f"{base}/out/kpis").collect()
+    latest = tm.latest_per_device(scan_readings(spark, readings_path))
+    batch = tm.fleet_kpis(latest, latest.limit(0).select(
+        F.lit(None).cast("timestamp").alias("ts_minute"), F.lit(None).cast("string").alias("building"),
+        F.lit(None).cast("double").alias("avg_temp"), F.lit(None).cast("double").alias("avg_hum"),
+        F.lit(None).cast("double").alias("avg_latency"), F.lit(None).cast("long").alias("events"))).collect()
+    assert [r.asDict() for r in kpis] == [r.asDict() for r in batch]
+    assert kpis[0]["events_30m"] == 0 and kpis[0]["avg_latency"] == 0
+    stored_devices = spark.read.parquet(f"{base}/out/devices")
+    assert compare(stored_devices.toArrow(), latest.toArrow()) is None
+    assert spark.read.parquet(f"{base}/out/statuses").count() == \
+        latest.filter(F.col("status").isNotNull()).select("status").distinct().count()
+
+
+def test_kafka_options_bound_batches():
+    opts = kafka_read_options("broker:9092", "readings", rows=200, max_wait="10 seconds")
+    assert opts["subscribe"] == "readings" and opts["startingOffsets"] == "earliest"
+    assert opts["maxOffsetsPerTrigger"] == "200" and opts["minOffsetsPerTrigger"] == "200"
+    assert opts["maxTriggerDelay"] == "10 seconds"
+    assert "maxOffsetsPerTrigger" not in kafka_read_options("broker:9092", "readings")
+    w = kafka_write_options("broker:9092", "readings")
+    assert w["topic"] == "readings" and w["kafka.retries"] == "5" and w["kafka.linger.ms"] == "50"
