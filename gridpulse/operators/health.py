@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gridpulse.functions import as_timestamp, utc_date, utc_hour
 from gridpulse.operators.joins import broadcast_if_small
 from gridpulse.schemas import READING_COLUMNS
+from gridpulse.session import checkpointed
 
 _US_PER_DAY = 86_400 * 1_000_000
 # Columns that make two stored readings the same reading: all but the row id and insert time.
@@ -67,8 +68,8 @@ def temperature_anomalies(readings: DataFrame, sigmas: float = 3.0) -> DataFrame
     # readings joined to it without a shuffle when it is small.
     stats = (valid.groupBy("building", "hour")
              .agg(F.avg(t).alias("bucket_mean"), F.stddev_pop(t).alias("bucket_std"))
-             .filter(F.col("bucket_std") > 0)
-             .checkpoint())
+             .filter(F.col("bucket_std") > 0))
+    stats = checkpointed(stats)
     return (valid.join(broadcast_if_small(stats), ["building", "hour"])
             .filter(F.abs(t - F.col("bucket_mean")) > F.lit(sigmas) * F.col("bucket_std"))
             .select("id", "device_id", "event_ts", "building", "temperature_c", "bucket_mean", "bucket_std",

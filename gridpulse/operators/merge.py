@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import minute_of, utc_date
 from gridpulse.schemas import LATEST_COLUMNS, ROLLUP_COLUMNS
+from gridpulse.session import checkpointed
 from gridpulse.sources.sinks import KEY_BUCKET, key_bucket, overwrite_partitions
 
 STATE_BUCKETS = 64
@@ -77,8 +78,8 @@ def merge_latest_state(spark: SparkSession, path: str, new_rows: DataFrame, stag
     """
     # One row per device, read twice below: stored once in the checkpoint folder so the new
     # rows are classified and reduced a single time.
-    fresh = newest_per_device(candidates(new_rows, True)).withColumn(
-        KEY_BUCKET, key_bucket(F.col("device_id"), buckets)).checkpoint()
+    fresh = checkpointed(newest_per_device(candidates(new_rows, True)).withColumn(
+        KEY_BUCKET, key_bucket(F.col("device_id"), buckets)))
     touched = fresh.select(KEY_BUCKET).distinct()
     stored = spark.read.parquet(path)
     # At most ``buckets`` rows by construction, so the broadcast is bounded.
@@ -134,7 +135,7 @@ def read_rollup(spark: SparkSession, path: str) -> DataFrame:
 def merge_rollup_parts(spark: SparkSession, path: str, new_rows: DataFrame, staging: str) -> None:
     """Fold new readings into the stored rollup at ``path``; only touched dates are rewritten."""
     # One row per touched minute and building, read twice below: checkpointed once.
-    fresh = rollup_parts(new_rows).withColumn(ROLLUP_DATE, utc_date(F.col("ts_minute"))).checkpoint()
+    fresh = checkpointed(rollup_parts(new_rows).withColumn(ROLLUP_DATE, utc_date(F.col("ts_minute"))))
     touched = fresh.select(ROLLUP_DATE).distinct()
     # One row per touched UTC date: bounded by the calendar span of the new rows.
     stored = spark.read.parquet(path).join(F.broadcast(touched), ROLLUP_DATE, "left_semi")

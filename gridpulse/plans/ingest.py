@@ -20,7 +20,7 @@ from gridpulse.operators import telemetry as tm
 from gridpulse.operators.joins import broadcast_if_small
 from gridpulse import schemas
 from gridpulse.schemas import READING_COLUMNS
-from gridpulse.session import run_dir
+from gridpulse.session import checkpointed, run_dir
 from gridpulse.sources import Dataset, scan_messages, scan_readings, sinks, stream_glob
 from gridpulse.sources.topic import read_file_topic, write_file_topic
 from gridpulse.streaming import ingest as si
@@ -205,8 +205,8 @@ def late_arrivals(spark: SparkSession, root: str, minutes: int = DEFAULT_HORIZON
                .agg(F.max_by(F.struct("is_new", "partition", "offset"),
                              F.struct(*[F.col(c) for c in mg.LATEST_ORDER])).alias("w"))
                .filter(F.col("w.is_new"))
-               .select("device_id", F.col("w.partition").alias("_wp"), F.col("w.offset").alias("_wo"))
-               .checkpoint())
+               .select("device_id", F.col("w.partition").alias("_wp"), F.col("w.offset").alias("_wo")))
+    winners = checkpointed(winners)
     arrival = new.select("partition", "offset", "device_id", "event_ts", "ingest_ts",
                          seconds_between(F.col("ingest_ts"), F.col("event_ts")).alias("delay_seconds"))
     # ``winners`` holds one row per device, stored once by the checkpoint; it is broadcast
