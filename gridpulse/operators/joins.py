@@ -14,14 +14,11 @@ BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 def has_at_most(df: DataFrame, max_rows: int, max_bytes: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (and ``max_bytes`` bytes of row text).
 
-    One bounded job: it reads at most ``max_rows + 1`` rows, never the whole side.
+    One aggregation: each task sends on a count and a sum, never rows.
     """
-    head = df.limit(max_rows + 1)
-    if max_bytes is None:
-        return head.count() <= max_rows
-    rows, size = head.select(F.count(F.lit(1)),
-                             F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))).first()
-    return rows <= max_rows and size <= max_bytes
+    size = F.lit(0) if max_bytes is None else F.octet_length(F.to_json(F.struct("*")))
+    rows, total = df.select(size.alias("size")).agg(F.count("size"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    return rows <= max_rows and (max_bytes is None or total <= max_bytes)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,

@@ -2,8 +2,7 @@
 
 Jobs that need to materialise intermediate tables (streaming sinks, checkpoints,
 upsert targets) write them under the folder the cluster names in
-``spark.checkpoint.dir``.  Without that setting they fall back to the session's
-table warehouse; the library never invents a machine-local folder.
+``spark.checkpoint.dir``.  Only a local session may leave that setting out.
 """
 
 from __future__ import annotations
@@ -45,17 +44,13 @@ def local_session(app_name: str = "gridpulse", cores: int = 8, checkpoint_dir: s
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and materialised tables.
 
-    This is ``spark.checkpoint.dir`` when the session names one (or the context's
-    checkpoint folder); otherwise the session's table warehouse, which a cluster keeps on
-    storage every executor reaches.
+    This is ``spark.checkpoint.dir`` when the session names one, or the context's checkpoint folder.
+    In local mode, where every folder is shared, the session's table warehouse serves otherwise; a
+    cluster must name a folder.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        try:
-            path = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            path = None
-    if not path:
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    master = spark.sparkContext.master
+    if not path and master.startswith("local") and not master.startswith("local-cluster"):
         path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError(
@@ -69,12 +64,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the session's checkpoint folder, cutting its lineage.
+    """``df`` computed once and stored as a table in the shared folder, cutting its lineage.
 
-    When the context has no checkpoint folder yet, one under the shared folder is set, so
-    the stored files are on storage every executor reaches.
+    Unlike a checkpoint of the rows themselves, the table is compressed, is computed only once, and tells the planner its size.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
-    return df.checkpoint()
+    path = run_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
