@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from gridpulse.llm.common import read_table
+from gridpulse.operators.joins import broadcast_if_small
+from gridpulse.session import checkpointed
 
 TOP = 5
 SCALE = 256
@@ -120,9 +122,14 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = TOP) -> Data
     single = queries.where(F.col("v").isNotNull() & F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min("v").alias("v"))
     blocks = _packed(single, QUERY_BLOCK).select(
         F.xxhash64("size", "ids").alias("block"), F.col("size").alias("q_size"), F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
-    shards = _packed(candidates.where(F.col("v").isNotNull() & F.col("vec_id").isNotNull()), TILE)
-    # Blocks of equal vector length meet; a block holds thousands of rows, so these are few rows.
-    pairs = shards.join(blocks, F.col("size") == F.col("q_size"))
+    # Each shard meets each block of its vector length once.  Blocks are dealt into as many slots as there are blocks,
+    # so the pairs spread over tasks; few blocks are sent to the shards instead.
+    blocks = checkpointed(blocks)
+    slots = max(1, blocks.count())
+    blocks = broadcast_if_small(blocks.withColumn("q_slot", F.pmod("block", F.lit(slots)).cast("int")))
+    shards = (_packed(candidates.where(F.col("v").isNotNull() & F.col("vec_id").isNotNull()), TILE)
+              .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))))
+    pairs = shards.join(blocks, (F.col("size") == F.col("q_size")) & (F.col("slot") == F.col("q_slot")))
     found = pairs.select("block", "size", "q_ids", "q_data", "ids", "data").mapInArrow(_search(k), _MATCH)
     for by in (["query_id", F.pmod(F.xxhash64("vec_id"), F.lit(32))], ["query_id"]):
         order = Window.partitionBy(*by).orderBy(F.desc("score"), "vec_id")
