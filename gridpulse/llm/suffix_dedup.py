@@ -163,7 +163,7 @@ def _classify(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _per_document(runs: DataFrame) -> DataFrame:
     """One row per document with the list of its runs, as many as its text has room for."""
     listed = runs.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*_RUN)).alias("runs"))
-    return broadcast_if_small(checkpointed(listed.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "runs")))
+    return checkpointed(listed.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "runs"))
 
 
 def _removed(texts: pa.Array, runs: pa.Array, threshold: int) -> pa.Array:
@@ -190,14 +190,13 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, gram: int = GRAM
     """``doc_id, n_bytes, spans, kept`` per row of ``docs``: the removed byte spans and the bytes that stay."""
     docs = docs.select("doc_id", F.hash("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
 
-    def with_runs(runs: DataFrame, how: str) -> DataFrame:
-        found = _per_document(runs)
+    def with_runs(found: DataFrame, how: str) -> DataFrame:
         return docs.join(found, docs["doc_id"].eqNullSafe(F.col("__id")) & (docs["text_key"] == F.col("__key")), how)
 
     repeats, open_runs = _classify(_ranked(docs, threshold, gram, None))
     for width in RUNS:
         # A row that repeats an id and its text would enter its runs twice: one of them is enough.
-        texts = with_runs(open_runs, "inner").select("doc_id", "text_key", "text", "runs")
+        texts = with_runs(broadcast_if_small(_per_document(open_runs)), "inner").select("doc_id", "text_key", "text", "runs")
         runs = _ranked(texts, threshold, gram, width).dropDuplicates(["doc_id", "text_key", "start"])
         more, open_runs = _classify(runs)
         repeats = repeats.union(more)
@@ -207,7 +206,8 @@ def remove_repeats(docs: DataFrame, threshold: int = THRESHOLD, gram: int = GRAM
 
     removed.__annotations__ = {"texts": pa.Array, "runs": pa.Array, "return": pa.Array}
     cut = F.arrow_udf(removed, "struct<spans:array<struct<start:bigint,end:bigint>>,kept:binary>")
-    done = with_runs(repeats, "left").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+    # Repeats grow with the corpus and touch much of it: this join always shuffles, at every size.
+    done = with_runs(_per_document(repeats), "left").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
                                              cut("text", "runs").alias("r"))
     return done.select("doc_id", "n_bytes", "r.spans", "r.kept")
 
