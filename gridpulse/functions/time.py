@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _MINUTE_US = 60 * 1_000_000
 _HOUR_US = 60 * _MINUTE_US
 _DAY_US = 24 * _HOUR_US
+_INSTANT = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2}(:?\d{2})?)?)?\s*$"
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -71,5 +72,8 @@ def format_iso(ts: Column) -> Column:
 
 
 def parse_iso(text: Column) -> Column:
-    """ISO-8601 text (any offset, fraction optional) to an instant; NULL if it does not parse."""
-    return text.try_cast("timestamp")
+    """ISO-8601 date and time (any offset, fraction optional) to an instant; NULL if it does not parse.
+
+    A time or a date alone is no instant, so neither is completed from the current day.
+    """
+    return F.when(text.rlike(_INSTANT), text).try_cast("timestamp")

@@ -117,7 +117,7 @@ def approx_latency_quantiles(readings: DataFrame, accuracy: int = 10_000) -> Dat
                                        for i, name in enumerate(["p50", "p95", "p99"])]))
 
 
-def approx_active_devices(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_devices(readings: DataFrame, rsd: float = 0.03) -> DataFrame:
     """Approximate distinct devices per UTC day and building (HyperLogLog++, relative error ``rsd``)."""
     return (readings.groupBy(utc_date(F.col("event_ts")).alias("event_date"), "building")
             .agg(F.approx_count_distinct("device_id", rsd).alias("devices")))

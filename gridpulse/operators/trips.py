@@ -137,7 +137,7 @@ def zone_lookup_check(trips: DataFrame, zones: DataFrame) -> DataFrame:
     repeated = (zones.groupBy("LocationID").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
                 .select(F.lit("repeated_id").alias("problem"), F.col("LocationID").alias("location_id"),
                         F.lit(0).cast("long").alias("trips")))
-    null_borough = (zones.filter(F.col("Borough").isNull() | (F.trim(F.col("Borough")) == ""))
+    null_borough = (zones.filter(F.col("Borough").isNull() | F.col("Borough").rlike(r"^\s*$"))
                     .select(F.lit("null_borough").alias("problem"), F.col("LocationID").alias("location_id"),
                             F.lit(0).cast("long").alias("trips")))
     per_key = trips.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"))

@@ -99,7 +99,7 @@ def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
     run = IngestRun(spark, "ingest")
     sinks.ensure_table(spark, run.target)
     stream = read_file_topic(spark, stream_glob(Dataset(root).path("sensor_messages")))
-    si.start_ingest(stream, run.target, run.rejects, run.checkpoint, available_now=True).await_done()
+    si.start_ingest(stream, run.target, run.rejects, run.checkpoint, available_now=True).awaitTermination()
     return stored_readings(spark, run.target)
 
 
@@ -129,8 +129,7 @@ def resume_ingest(spark: SparkSession, root: str, rows: int = si.DEFAULT_BATCH_R
     sinks.ensure_table(spark, run.target)
     first = si.start_ingest(read_file_topic(spark, run.topic, 1), run.target, run.rejects, run.checkpoint,
                             interval="100 milliseconds")
-    si.stop_after_batches(first.readings, stop_after)
-    si.stop_after_batches(first.rejects, stop_after)
+    si.stop_after_batches(first, stop_after)
     si.ingest_file_topic(spark, run.topic, run.target, run.rejects, run.checkpoint, files_per_batch=None)
     return stored_readings(spark, run.target)
 
@@ -180,12 +179,11 @@ def latest_state_stream(spark: SparkSession, root: str) -> DataFrame:
     return st.read_latest_state(spark, f"{base}/table")
 
 
-def minute_rollup_stream(spark: SparkSession, root: str, lateness: str = st.DEFAULT_LATENESS) -> DataFrame:
-    """Stream the reading table through one-minute event-time windows behind a watermark
-    and return the windowed rollup it maintains."""
+def minute_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the reading table into the stored minute rollup and return the rollup it maintains."""
     base = run_dir(spark, "rollup-stream")
     query = st.start_minute_rollup(_reading_stream(spark, Dataset(root).path("readings")), f"{base}/table",
-                                   f"{base}/checkpoint", lateness, available_now=True)
+                                   f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
     return st.read_minute_rollup(spark, f"{base}/table")
 

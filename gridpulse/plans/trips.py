@@ -80,7 +80,7 @@ ZONE_LOOKUP_CHECK_SQL = """
 SELECT 'repeated_id' AS problem, LocationID AS location_id, CAST(0 AS BIGINT) AS trips
 FROM zones GROUP BY LocationID HAVING count(*) > 1
 UNION ALL
-SELECT 'null_borough', LocationID, 0 FROM zones WHERE Borough IS NULL OR trim(Borough) = ''
+SELECT 'null_borough', LocationID, 0 FROM zones WHERE Borough IS NULL OR regexp_full_match(Borough, '\\s*')
 UNION ALL
 SELECT 'missing_from_lookup', PULocationID, count(*) FROM trips t
 WHERE PULocationID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM zones z WHERE z.LocationID = t.PULocationID)

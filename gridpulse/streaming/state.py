@@ -1,18 +1,17 @@
-"""Stateful streams that keep the dashboard's two shared results current.
+"""Streams that keep the dashboard's two shared results current.
 
 * ``start_latest_state`` keeps one state row per device with ``max_by`` over the
-  (event_ts, id) order.  After each micro-batch the changed devices are upserted into a
-  latest-state table: each batch's changes land in their own ``batch=<id>`` folder,
-  overwritten when a batch is retried, and readers take the row of the newest batch per
-  device.  Every few batches one batch writes the whole table, and readers skip the
-  batches before it, so reads stay bounded however long the stream runs.  No row is
-  ever dropped for lateness.
-* ``start_minute_rollup`` keeps one-minute event-time windows per building behind a
-  watermark, which bounds state; rows older than the watermark are dropped, which is the
-  price of bounded state.  Changed windows are upserted the same way.
+  (event_ts, id) order, and after each micro-batch upserts the changed devices into a latest-state table.
+* ``start_minute_rollup`` adds each micro-batch's sums and counts per minute and building to a stored rollup.
+  It holds no state between batches, so a reading of any age still revises its minute.
 * ``start_refresh`` recomputes every dashboard output on a fixed period from the stored
   table, ticking on Spark's rate source so that the horizon moves even when no reading
   arrives.
+
+Both tables keep one ``batch=<n>`` folder per micro-batch, overwritten when the batch is retried, and
+readers fold the folders' rows: the newest row per device, or the sum per minute.  Every few batches one batch
+writes the whole folded table, and readers skip the batches before it.  Folding does not depend on the order of
+batches.  Batch numbers go on from those in the table when a stream starts on a new checkpoint.
 """
 
 from __future__ import annotations
@@ -24,105 +23,100 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridpulse.operators import merge as mg
 from gridpulse.operators import telemetry as tm
 from gridpulse.schemas import LATEST_COLUMNS, ROLLUP_COLUMNS
+from gridpulse.streaming.ingest import kept_with
 
 BATCH = "batch"
-# Marker of the newest compacted batch; Parquet readers skip folders starting with "_".
+# Markers of compacted batches; Parquet readers skip folders starting with "_".
 COMPACTED = "_compacted"
-DEFAULT_LATENESS = "30 minutes"
 DEFAULT_REFRESH = "2 seconds"
 # Every this many micro-batches, the batch writes the whole current table instead of its changes.
 DEFAULT_COMPACT_EVERY = 20
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
-def compacted_base(spark: SparkSession, path: str) -> int:
-    """The newest batch that holds the whole table (0 before the first compaction)."""
+def compacted_base(spark: SparkSession, path: str, before: int | None = None) -> int:
+    """The newest batch (older than ``before``) that holds the whole table; 0 if there is none."""
     try:
-        row = spark.read.parquet(f"{path}/{COMPACTED}").agg(F.max(BATCH)).first()
+        marks = spark.read.parquet(f"{path}/{COMPACTED}")
+        row = (marks if before is None else marks.filter(F.col(BATCH) < before)).agg(F.max(BATCH)).first()
     except AnalysisException:
         return 0
     return int(row[0]) if row and row[0] is not None else 0
 
 
-def _newest_rows(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    newest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(BATCH)).alias("r")
-    return rows.groupBy(*keys).agg(newest).select("r.*")
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The number behind the last batch of a table; 0 for a table without any."""
+    try:
+        last = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    except AnalysisException:
+        return 0
+    return 0 if last is None else int(last) + 1
 
 
-def _upsert_by_batch(path: str, keys: list[str], columns: list[str],
-                     compact_every: int | None = DEFAULT_COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
-    """The micro-batch writer of a keyed table kept as one folder per batch.
+def write_by_batch(path: str, fold: Fold, first: int = 0,
+                   compact_every: int | None = DEFAULT_COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """The micro-batch writer of a table kept as one folder per batch, numbered from ``first``.
 
-    A batch writes its changed rows to ``batch=<id>``, overwritten when the batch is
-    retried.  Every ``compact_every`` batches it writes the newest row of every key instead
-    (the batches since the last compaction folded with its own changes), then records its
-    id in the marker, so readers can skip every older batch.  A reader that sees an older
-    marker still gets the right rows, only from more folders.
+    A compacting batch folds everything since the last compaction *before* it, so when it is retried it
+    never takes its own unfinished output for the table.
     """
     def write(changed: DataFrame, batch_id: int) -> None:
-        out = f"{path}/{BATCH}={batch_id}"
-        if not compact_every or batch_id == 0 or batch_id % compact_every:
+        number, spark = first + batch_id, changed.sparkSession
+        out = f"{path}/{BATCH}={number}"
+        if not compact_every or number == 0 or number % compact_every:
             changed.write.mode("overwrite").parquet(out)
             return
-        spark = changed.sparkSession
-        base = compacted_base(spark, path)
-        earlier = spark.read.parquet(path).filter((F.col(BATCH) >= base) & (F.col(BATCH) < batch_id))
-        whole = _newest_rows(earlier.select(*columns, BATCH)
-                             .unionByName(changed.select(*columns).withColumn(BATCH, F.lit(batch_id))),
-                             keys, columns)
-        whole.write.mode("overwrite").parquet(out)
-        spark.createDataFrame([(batch_id,)], f"{BATCH} long").write.mode("overwrite").parquet(f"{path}/{COMPACTED}")
+        base = compacted_base(spark, path, number)
+        earlier = spark.read.parquet(path).filter((F.col(BATCH) >= base) & (F.col(BATCH) < number)).drop(BATCH)
+        fold(earlier.unionByName(changed)).write.mode("overwrite").parquet(out)
+        spark.createDataFrame([(number,)], f"{BATCH} long").write.mode("append").parquet(f"{path}/{COMPACTED}")
     return write
 
 
-def _newest_batch(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
+def _folded(spark: SparkSession, path: str, fold: Fold) -> DataFrame:
     rows = spark.read.parquet(path)
-    return _newest_rows(rows.filter(F.col(BATCH) >= compacted_base(spark, path)), keys, columns)
+    return fold(rows.filter(F.col(BATCH) >= compacted_base(spark, path)).drop(BATCH))
 
 
-def latest_state_updates(readings: DataFrame) -> DataFrame:
-    """The streaming aggregate: per device the whole row with the greatest (event_ts, id)."""
-    return tm.latest_rows(readings, ["event_ts", "id"])
+def _start(changes: DataFrame, mode: str, table: str, checkpoint: str, fold: Fold, available_now: bool,
+           compact_every: int | None, each: Fold | None = None) -> StreamingQuery:
+    spark = changes.sparkSession
+    first = int(kept_with(spark, checkpoint, "first_batch", lambda: str(next_batch(spark, table))))
+    write = write_by_batch(table, fold, first, compact_every)
+    writer = (changes.writeStream.outputMode(mode)
+              .foreachBatch(lambda rows, number: write(each(rows) if each else rows, number))
+              .option("checkpointLocation", f"{checkpoint}/stream"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def newest_rows(readings: DataFrame) -> DataFrame:
+    """Per device the whole row, with its id, that has the greatest (event_ts, id)."""
+    row = F.struct(*LATEST_COLUMNS, "id")
+    return readings.groupBy("device_id").agg(F.max_by(row, F.struct("event_ts", "id")).alias("r")).select("r.*")
 
 
 def start_latest_state(readings: DataFrame, table: str, checkpoint: str, available_now: bool = False,
                        compact_every: int | None = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Keep the latest-state table at ``table`` current from a stream of stored readings."""
-    upsert = _upsert_by_batch(table, ["device_id"], LATEST_COLUMNS, compact_every)
-    writer = (latest_state_updates(readings).writeStream.outputMode("update")
-              .foreachBatch(upsert).option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(newest_rows(readings), "update", table, checkpoint, newest_rows, available_now, compact_every)
 
 
 def read_latest_state(spark: SparkSession, table: str) -> DataFrame:
-    return _newest_batch(spark, table, ["device_id"], LATEST_COLUMNS)
-
-
-def minute_rollup_updates(readings: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """The streaming aggregate: one-minute tumbling windows per building behind a watermark."""
-    return (readings.withWatermark("event_ts", lateness)
-            .groupBy(F.window("event_ts", "1 minute"), "building")
-            .agg(*tm.rollup_aggregates())
-            .select(F.col("window.start").alias("ts_minute"), *ROLLUP_COLUMNS[1:]))
+    return _folded(spark, table, newest_rows).select(*LATEST_COLUMNS)
 
 
-def start_minute_rollup(readings: DataFrame, table: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                        available_now: bool = False,
+def start_minute_rollup(readings: DataFrame, table: str, checkpoint: str, available_now: bool = False,
                         compact_every: int | None = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
-    """Keep the windowed rollup at ``table`` current; each batch upserts its changed windows."""
-    upsert = _upsert_by_batch(table, ["ts_minute", "building"], ROLLUP_COLUMNS, compact_every)
-    writer = (minute_rollup_updates(readings, lateness).writeStream.outputMode("update")
-              .foreachBatch(upsert).option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Keep the stored rollup at ``table`` current; each batch adds the sums of its own readings."""
+    return _start(readings, "append", table, checkpoint, mg.combine_parts, available_now, compact_every, mg.rollup_parts)
 
 
 def read_minute_rollup(spark: SparkSession, table: str) -> DataFrame:
-    return _newest_batch(spark, table, ["ts_minute", "building"], ROLLUP_COLUMNS)
+    return mg.rollup_from_parts(_folded(spark, table, mg.combine_parts)).select(*ROLLUP_COLUMNS)
 
 
 def start_refresh(spark: SparkSession, read_readings: Callable[[], DataFrame], output: str, checkpoint: str,

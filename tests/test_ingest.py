@@ -14,6 +14,7 @@ from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gridpulse.operators import ingest as ig
 from gridpulse.plans import ingest as plan
@@ -27,12 +28,17 @@ INT_MAX = 2**31 - 1
 LONG_MAX = 2**63 - 1
 
 
+def _no_constant(name: str):
+    """JSON has no NaN or Infinity outside quotes."""
+    raise ValueError(name)
+
+
 def decode(value: bytes | None) -> dict | None:
     """The 13 keys as text, or None when the payload is not one JSON object in UTF-8."""
     if value is None:
         return None
     try:
-        obj = json.loads(value.decode("utf-8"), parse_float=str, parse_int=str, parse_constant=str)
+        obj = json.loads(value.decode("utf-8"), parse_float=str, parse_int=str, parse_constant=_no_constant)
     except (UnicodeDecodeError, ValueError):
         return None
     if not isinstance(obj, dict):
@@ -119,7 +125,7 @@ def reason(value: bytes | None) -> str | None:
         return "malformed"
     if any(fields[k] is None for k in REQUIRED):
         return "missing_required"
-    obj = json.loads(value.decode("utf-8"), parse_float=str, parse_int=str, parse_constant=str)
+    obj = json.loads(value.decode("utf-8"), parse_float=str, parse_int=str, parse_constant=_no_constant)
     if "producer_ts" in obj:
         p = fields["producer_ts"]
         d = _double(p)
@@ -263,6 +269,18 @@ ODD_PAYLOADS = [
     b'{"event_ts": "2024-06-15T01:00:00+00:00", "device_id": "d11", "building": "E", "floor": 1e12}',
     b'{"event_ts": "2024-06-15T01:00:00+00:00", "device_id": "d12", "building": "E", "floor": true}',
     b'{"event_ts": "2024-06-15T01:00:00+00:00", "device_id": "d13", "building": "E", "floor": 1',
+    *[b'{"event_ts": "2024-06-15T01:00:00+00:00", "device_id": "e", "building": "E", "floor": 1}' + tail
+      for tail in (b" trailing", b'{"event_ts": 1}', b"]{}", b"}", b",0]", b" ")],
+    b"{'event_ts': '2024-06-15T01:00:00+00:00', 'device_id': 'e', 'building': 'E', 'floor': 1}",
+    b'{"event_ts": "2024-06-15T01:00:00+00:00", "device_id": "it\'s", "building": "E", "floor": 1}',
+    *[b'{"event_ts": %s, "device_id": "e", "building": "E", "floor": 1}' % when
+      for when in (b'"12:34:56"', b'"T12:34"', b"2024")],
+    *[b'{"event_ts": "2024-06-15T01:00:00+00:00", "device_id": "e", "building": "E", "floor": %s}' % floor
+      for floor in (b'"3.4999999999"', b'"3.5000000001"', b'"-2.4999999999"', b'"21f"')],
+    *[b'{"event_ts": "2024-06-15T01:00:00+00:00", "device_id": "e", "building": "E", "floor": 1, "temperature_c": %s}' % t
+      for t in (b'"21.5f"', b'"21.5d"', b"NaN", b'"nan"', b'" 21.5 "')],
+    b'{"event_ts": "2024-06-15T01:00:00+00:00", "device_id": "e", "building": "E", "floor": 1, '
+    b'"producer_ts": "1718413200000.9999999999"}',
 ]
 
 
@@ -284,6 +302,9 @@ def test_made_up_payloads(spark):
     assert decoded[8]["device_id"] == "d1 "
     assert decoded[9]["floor"] == "3.5"
     coerced = {r["offset"]: r for r in ig.coerce_types(messages).collect()}
+    for i, v in enumerate(ODD_PAYLOADS):
+        if reason(v) is None:
+            assert coerced[i]["floor"] == typed(decode(v))["floor"], v
     assert coerced[9]["floor"] == 4
     assert coerced[16]["floor"] == -3
     assert math.isnan(coerced[15]["temperature_c"]) and coerced[15]["humidity_pct"] == 500.0
@@ -323,3 +344,12 @@ def test_reject_summary_counts_python_rejects(spark, folder):
         first = row["first_timestamp"]
         first = first.replace(tzinfo=dt.timezone.utc) if first.tzinfo is None else first
         assert first == min(w["ts"])
+
+
+def test_ids_hold_any_partition_and_refuse_what_does_not_fit(spark):
+    places = spark.createDataFrame([(0, 1), (1024, 0), (1, 0), (0, 1024), (1_000_000, 7)], "partition int, offset long")
+    ids = [r[0] for r in places.select(ig.row_id(places["partition"], places["offset"])).collect()]
+    assert len(set(ids)) == len(ids)
+    with pytest.raises(Exception, match="does not fit"):
+        spark.createDataFrame([(1 << 20, 0)], "partition int, offset long").select(
+            ig.row_id(F.col("partition"), F.col("offset"))).collect()

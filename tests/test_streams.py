@@ -20,7 +20,9 @@ from gridpulse.plans import dashboard as db
 from gridpulse.plans import ingest as plan
 from gridpulse.schemas import LATEST_COLUMNS, READING_COLUMNS
 from gridpulse.sources import Dataset, scan_messages, scan_readings, sinks
-from gridpulse.sources.topic import kafka_read_options, kafka_write_options, read_file_topic, write_file_topic
+from gridpulse.sources.topic import (
+    kafka_read_options, kafka_write_options, publish_file_topic, read_file_topic, write_file_topic,
+)
 from gridpulse.streaming import ingest as si
 from gridpulse.streaming import state as st
 from tests.conftest import data_dir, duck_over
@@ -56,12 +58,11 @@ def test_resume_equals_one_run_and_quarantines_once(spark, scratch):
     write_file_topic(scan_messages(spark, Dataset(root).path("sensor_messages")), topic, rows_per_file=40)
     sinks.ensure_table(spark, target)
     first = si.start_ingest(read_file_topic(spark, topic, 1), target, rejects, ckpt, interval="100 milliseconds")
-    si.stop_after_batches(first.readings, 2)
-    si.stop_after_batches(first.rejects, 2)
+    si.stop_after_batches(first, 2)
     partial = plan.stored_readings(spark, target).count()
     si.ingest_file_topic(spark, topic, target, rejects, ckpt, files_per_batch=1)
     stored = plan.stored_readings(spark, target)
-    assert 0 < partial
+    assert 0 < partial < stored.count()
     assert compare(stored.select(*VALUE_COLUMNS).toArrow(), _batch_accepted(spark, root).toArrow()) is None
     quarantined = spark.read.parquet(rejects).select("partition", "offset", "reject_reason")
     expected = plan.split_rejects(spark, root).select("partition", "offset", "reject_reason")
@@ -86,7 +87,7 @@ def test_latest_state_stream_over_shuffled_batches(spark, scratch, compact_every
     assert compare(got.toArrow(), expected) is None
 
 
-def test_minute_rollup_stream_equals_history_when_in_order(spark):
+def test_minute_rollup_stream_equals_history(spark):
     root = data_dir("sf0.01")
     got = plan.minute_rollup_stream(spark, root)
     expected = duck_over(root).sql(db.MINUTE_ROLLUP_HISTORY_SQL).to_arrow_table()
@@ -188,3 +189,64 @@ def test_kafka_options_bound_batches():
     assert "maxOffsetsPerTrigger" not in kafka_read_options("broker:9092", "readings")
     w = kafka_write_options("broker:9092", "readings")
     assert w["topic"] == "readings" and w["kafka.retries"] == "5" and w["kafka.linger.ms"] == "50"
+
+
+def test_ingest_keeps_stored_rows_and_a_retry_adds_nothing(spark, scratch):
+    root = data_dir("sf0.001")
+    base, name = f"{scratch}/append-{uuid.uuid4().hex[:8]}", f"readings_{uuid.uuid4().hex[:8]}"
+    readings = scan_readings(spark, Dataset(root).path("readings"))
+    sinks.ensure_table(spark, f"{base}/table", name)
+    sinks.append_readings(readings, f"{base}/table", name=name)
+    write_file_topic(scan_messages(spark, Dataset(root).path("sensor_messages")), f"{base}/topic")
+    si.start_ingest(read_file_topic(spark, f"{base}/topic"), f"{base}/table", f"{base}/rejects", f"{base}/ckpt",
+                    available_now=True, table=name).awaitTermination()
+    sinks.append_readings(readings, f"{base}/table", "again", name)
+    sinks.append_readings(readings, f"{base}/table", "again", name)
+    wanted = 2 * readings.count() + _batch_accepted(spark, root).count()
+    assert plan.stored_readings(spark, f"{base}/table").count() == wanted
+    assert spark.table(name).count() == wanted
+
+
+def test_publishing_twice_then_ingesting_gives_distinct_ids_and_latencies(spark, scratch):
+    base = f"{scratch}/publish-{uuid.uuid4().hex[:8]}"
+    payload = ('{"event_ts": "2024-06-15T01:00:00Z", "device_id": "d", "building": "A", "floor": 1, "producer_ts": %d}'
+               % (time.time() * 1000))
+    messages = spark.createDataFrame([(payload,)] * 20, "value string")
+    publish_file_topic(messages, f"{base}/topic", 3)
+    publish_file_topic(messages, f"{base}/topic", 3)
+    si.ingest_file_topic(spark, f"{base}/topic", f"{base}/table", f"{base}/rejects", f"{base}/ckpt")
+    rows = plan.stored_readings(spark, f"{base}/table").select("id", "latency_ms").collect()
+    assert len({r["id"] for r in rows}) == len(rows) == 40
+    assert all(r["latency_ms"] is not None for r in rows)
+
+
+def test_rollup_stream_counts_readings_of_any_age(spark, scratch):
+    root = data_dir("sf0.01")
+    base = f"{scratch}/shuffled-rollup-{uuid.uuid4().hex[:8]}"
+    scan_readings(spark, Dataset(root).path("readings")).orderBy(F.rand(3)).repartition(4).write.parquet(f"{base}/in")
+    stream = spark.readStream.schema(scan_readings(spark, f"{base}/in").schema).option("maxFilesPerTrigger", 1) \
+        .parquet(f"{base}/in")
+    st.start_minute_rollup(stream, f"{base}/table", f"{base}/ckpt", available_now=True).awaitTermination()
+    expected = duck_over(root).sql(db.MINUTE_ROLLUP_HISTORY_SQL).to_arrow_table()
+    assert compare(st.read_minute_rollup(spark, f"{base}/table").toArrow(), expected) is None
+
+
+def test_retried_compaction_and_new_checkpoint_lose_no_device(spark, scratch):
+    base = f"{scratch}/retry-{uuid.uuid4().hex[:8]}"
+    template = scan_readings(spark, Dataset(data_dir("sf0.001")).path("readings")).limit(1)
+
+    def row(device: str, number: int):
+        at = F.timestamp_seconds(F.lit(1_718_000_000 + number))
+        return st.newest_rows(template.withColumn("device_id", F.lit(device)).withColumn("id", F.lit(number).cast("long"))
+                              .withColumn("event_ts", at).withColumn("floor", F.lit(number)))
+
+    write = st.write_by_batch(f"{base}/table", st.newest_rows, compact_every=2)
+    for number, device in enumerate("abc"):
+        write(row(device, number), number)
+    write(row("c", 2), 2)
+    # A stream on a new checkpoint goes on behind the stored batches; its older rows displace nothing.
+    again = st.write_by_batch(f"{base}/table", st.newest_rows, st.next_batch(spark, f"{base}/table"), compact_every=2)
+    again(row("a", 9), 0)
+    again(row("b", -5), 1)
+    got = {r["device_id"]: r["floor"] for r in st.read_latest_state(spark, f"{base}/table").collect()}
+    assert got == {"a": 9, "b": 1, "c": 2}
