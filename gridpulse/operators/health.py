@@ -11,7 +11,7 @@ partitions of the large side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions import as_timestamp, utc_date, utc_hour
@@ -38,11 +38,46 @@ def device_history(readings: DataFrame, device_id: str, start, end) -> DataFrame
 
     Bare-column comparisons with constants reach the Parquet reader as pushed filters;
     on a clustered table (see ``cluster_readings``) row-group statistics on device and
-    time skip the rest.
+    time skip the rest, and date bounds prune whole folders.
     """
-    return readings.filter((F.col("device_id") == F.lit(device_id))
-                           & (F.col("event_ts") >= as_timestamp(start))
-                           & (F.col("event_ts") < as_timestamp(end)))
+    start, end = as_timestamp(start), as_timestamp(end)
+    out = readings.filter((F.col("device_id") == F.lit(device_id))
+                          & (F.col("event_ts") >= start) & (F.col("event_ts") < end))
+    return out.filter(F.col("event_date").between(utc_date(start), utc_date(end))) if "event_date" in out.columns else out
+
+
+def device_outages(readings: DataFrame) -> DataFrame:
+    """Longest unbroken runs of ``fault`` and ``offline`` readings per device, and when the device was online again.
+
+    Readings are ordered within each device and hour, and reduced there to runs of equal kind.  Only the
+    first and the last run of an hour can belong together with those of other hours, so the second step orders at most two
+    rows per device and hour, however busy a device is.
+    """
+    device_hour = ["device_id", "hour"]
+    by_time = Window.partitionBy(*device_hour).orderBy("event_ts", "id")
+    down = F.col("status") != "online"
+    rows = (readings.filter(F.col("status").isin("online", "fault", "offline"))
+            .select("id", "device_id", "event_ts", utc_hour(F.col("event_ts")).alias("hour"), down.alias("down")))
+    changes = rows.withColumn("turn", (F.col("down") != F.coalesce(F.lag("down").over(by_time), ~F.col("down"))).cast("int"))
+    runs = (changes.withColumn("run", F.sum("turn").over(by_time))
+            .groupBy(*device_hour, "run", "down")
+            .agg(F.min(F.struct("event_ts", "id")).alias("start"), F.count(F.lit(1)).alias("readings")))
+    by_run = Window.partitionBy(*device_hour).orderBy("run")
+    runs = runs.withColumn("next_start", F.lead("start.event_ts").over(by_run))
+    inner = (F.col("run") > 1) & F.col("next_start").isNotNull()
+    whole = runs.filter(inner & F.col("down")).select("device_id", "start", F.col("next_start").alias("ended_at"), "readings")
+
+    by_hour = Window.partitionBy("device_id").orderBy("hour", "run")
+    # A run behind another one of its hour starts anew; the first of an hour goes on with the run before it if they are alike.
+    anew = (F.col("run") > 1) | (F.col("down") != F.coalesce(F.lag("down").over(by_hour), ~F.col("down")))
+    edges = (runs.filter(~inner).withColumn("anew", anew.cast("int"))
+             .withColumn("end", F.coalesce("next_start", F.lead("start.event_ts").over(by_hour)))
+             .withColumn("outage", F.sum("anew").over(by_hour)))
+    joined = (edges.filter("down").groupBy("device_id", "outage")
+              .agg(F.min("start").alias("start"), F.max_by("end", F.struct("hour", "run")).alias("ended_at"),
+                   F.sum("readings").alias("readings")).drop("outage"))
+    return whole.unionByName(joined).select(F.col("start.id").alias("first_id"), "device_id",
+                                            F.col("start.event_ts").alias("started_at"), "ended_at", "readings")
 
 
 def daily_building_summary(readings: DataFrame) -> DataFrame:
@@ -171,12 +206,24 @@ def clock_skew_readings(readings: DataFrame) -> DataFrame:
                  F.max("created_at").alias("last_created_at")))
 
 
+def _by_repetition(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Readings whose values certainly occur once, and those that may have copies.
+
+    Only a fingerprint per row is shuffled to tell them apart; whole rows are compared among the second part alone.
+    """
+    keyed = readings.withColumn("_print", F.xxhash64(*READING_VALUE_COLUMNS))
+    again = keyed.groupBy("_print").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_print")
+    again = broadcast_if_small(checkpointed(again))
+    return tuple(keyed.join(again, "_print", how).drop("_print") for how in ("left_anti", "left_semi"))
+
+
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """Groups of stored rows equal in every column but id and created_at, with two or more rows.
 
     Spark's grouping treats NULL as equal to NULL and NaN as equal to NaN.
     """
-    return (readings.groupBy(*READING_VALUE_COLUMNS)
+    _, copied = _by_repetition(readings)
+    return (copied.groupBy(*READING_VALUE_COLUMNS)
             .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
                  F.max("created_at").alias("last_created_at"))
             .filter(F.col("copies") >= 2)
@@ -190,7 +237,9 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     as stored rather than as normalised grouping keys.
     """
     first = F.min_by(F.struct(*[F.col(c) for c in READING_COLUMNS]), F.col("id")).alias("r")
-    return readings.groupBy(*READING_VALUE_COLUMNS).agg(first).select("r.*")
+    single, copied = _by_repetition(readings)
+    kept = copied.groupBy(*READING_VALUE_COLUMNS).agg(first).select("r.*")
+    return single.select(*READING_COLUMNS).unionByName(kept)
 
 
 def device_fault_rates(readings: DataFrame) -> DataFrame:

@@ -1,29 +1,21 @@
-"""Incremental maintenance of the two stored dashboard results.
-
-* The **latest-state table** holds one row per device, partitioned by a hash bucket of
-  ``device_id``.  A merge computes the newest new row per device, lets it compete with
-  the stored row, and rewrites only the buckets that new rows touch.
-* The **stored rollup** keeps, per UTC minute and building, the row count and the sums
-  and counts behind each mean, partitioned by UTC date.  Merging adds the new rows'
-  partial sums to the touched buckets, so means stay exact (never a mean of means),
-  and rewrites only the dates that new rows touch.
-
-Both merges aggregate the new rows before touching stored data, so a device or minute
-with many new rows costs one row in the join.
+"""The parts that incremental results are made of.
+
+* The **latest state** competes row by row: candidates of a device carry the fields that decide
+  which is newest, so old and new rows can be folded in any order and any number of steps.
+* The **rollup** keeps, per UTC minute and building, the row count and the sums and counts behind
+  each mean, so parts of a bucket add up exactly (never a mean of means).
+
+Both reduce new rows before they meet stored data, so a device or minute with many new rows costs
+one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.functions import minute_of, utc_date
+from gridpulse.functions import minute_of
 from gridpulse.schemas import LATEST_COLUMNS, ROLLUP_COLUMNS
-from gridpulse.session import checkpointed
-from gridpulse.sources.sinks import KEY_BUCKET, key_bucket, overwrite_partitions
-
-STATE_BUCKETS = 64
-ROLLUP_DATE = "rollup_date"
 
 # ---------------------------------------------------------------- latest state
 
@@ -34,6 +26,7 @@ LATEST_ORDER = ["event_ts", "is_new", "ingest_ts", "partition", "offset", "id"]
 
 
 def candidates(rows: DataFrame, is_new: bool) -> DataFrame:
+    """``rows`` with the fields that decide which is a device's newest."""
     cols = {c: F.col(c) for c in LATEST_COLUMNS}
     cols["is_new"] = F.lit(is_new)
     for c, t in (("ingest_ts", "timestamp"), ("partition", "int"), ("offset", "long"), ("id", "long")):
@@ -41,53 +34,10 @@ def candidates(rows: DataFrame, is_new: bool) -> DataFrame:
     return rows.select(*[v.alias(k) for k, v in cols.items()])
 
 
-def newest_per_device(candidates: DataFrame) -> DataFrame:
-    winner = F.max_by(F.struct(*[F.col(c) for c in LATEST_COLUMNS]),
-                      F.struct(*[F.col(c) for c in LATEST_ORDER])).alias("w")
-    return candidates.groupBy("device_id").agg(winner).select("w.*")
-
-
-def latest_state_rows(stored_latest: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """One row per device over stored latest rows and new rows (as a DataFrame, not stored)."""
-    old = candidates(stored_latest, False)
-    new = candidates(new_rows, True)
-    return newest_per_device(old.unionByName(new))
-
-
-def write_latest_state(latest: DataFrame, path: str, buckets: int = STATE_BUCKETS) -> None:
-    """Store a latest-state table bucketed by device."""
-    _write_buckets(latest.withColumn(KEY_BUCKET, key_bucket(F.col("device_id"), buckets)), path)
-
-
-def _write_buckets(keyed: DataFrame, path: str) -> None:
-    # One row per device: shuffling on the bucket first gives one file per bucket.
-    keyed.repartition(KEY_BUCKET).write.mode("errorifexists").partitionBy(KEY_BUCKET).parquet(path)
-
-
-def read_latest_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LATEST_COLUMNS)
-
-
-def merge_latest_state(spark: SparkSession, path: str, new_rows: DataFrame, staging: str,
-                       buckets: int = STATE_BUCKETS) -> None:
-    """Upsert new rows (with ingest_ts, partition, offset and id) into the table at ``path``.
-
-    Only buckets holding a device with new rows are read, recomputed and overwritten.
-    The recomputed buckets are staged first, because a Parquet folder cannot be read and
-    overwritten by the same job.
-    """
-    # One row per device, read twice below: stored once in the checkpoint folder so the new
-    # rows are classified and reduced a single time.
-    fresh = checkpointed(newest_per_device(candidates(new_rows, True)).withColumn(
-        KEY_BUCKET, key_bucket(F.col("device_id"), buckets)))
-    touched = fresh.select(KEY_BUCKET).distinct()
-    stored = spark.read.parquet(path)
-    # At most ``buckets`` rows by construction, so the broadcast is bounded.
-    stored_touched = stored.join(F.broadcast(touched), KEY_BUCKET, "left_semi")
-    merged = newest_per_device(
-        candidates(stored_touched, False).unionByName(candidates(fresh, True)))
-    _write_buckets(merged.withColumn(KEY_BUCKET, key_bucket(F.col("device_id"), buckets)), staging)
-    overwrite_partitions(spark.read.parquet(staging), path, [KEY_BUCKET])
+def newest_candidates(rows: DataFrame) -> DataFrame:
+    """The winning candidate of each device, ready to compete again."""
+    winner = F.max_by(F.struct(*rows.columns), F.struct(*LATEST_ORDER)).alias("w")
+    return rows.groupBy("device_id").agg(winner).select("w.*")
 
 
 # ---------------------------------------------------------------- stored rollup
@@ -119,27 +69,5 @@ def rollup_from_parts(parts: DataFrame) -> DataFrame:
     def mean(p: str) -> Column:
         return F.when(F.col(f"n_{p}") > 0, F.col(f"sum_{p}") / F.col(f"n_{p}"))
     return parts.select("ts_minute", "building", mean("temp").alias("avg_temp"), mean("hum").alias("avg_hum"),
-                        mean("lat").alias("avg_latency"), F.col("events").cast("long").alias("events"))
-
-
-def write_rollup_parts(parts: DataFrame, path: str) -> None:
-    # A date holds at most minutes x buildings rows, so one file per date suffices.
-    (parts.withColumn(ROLLUP_DATE, utc_date(F.col("ts_minute"))).repartition(ROLLUP_DATE)
-     .write.mode("errorifexists").partitionBy(ROLLUP_DATE).parquet(path))
-
-
-def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return rollup_from_parts(spark.read.parquet(path)).select(*ROLLUP_COLUMNS)
-
-
-def merge_rollup_parts(spark: SparkSession, path: str, new_rows: DataFrame, staging: str) -> None:
-    """Fold new readings into the stored rollup at ``path``; only touched dates are rewritten."""
-    # One row per touched minute and building, read twice below: checkpointed once.
-    fresh = checkpointed(rollup_parts(new_rows).withColumn(ROLLUP_DATE, utc_date(F.col("ts_minute"))))
-    touched = fresh.select(ROLLUP_DATE).distinct()
-    # One row per touched UTC date: bounded by the calendar span of the new rows.
-    stored = spark.read.parquet(path).join(F.broadcast(touched), ROLLUP_DATE, "left_semi")
-    cols = ["ts_minute", "building", *_PART_COLUMNS]
-    merged = combine_parts(stored.select(*cols).unionByName(fresh.select(*cols)))
-    write_rollup_parts(merged, staging)
-    overwrite_partitions(spark.read.parquet(staging), path, [ROLLUP_DATE])
+                        mean("lat").alias("avg_latency"), F.col("events").cast("long").alias("events")
+                        ).select(*ROLLUP_COLUMNS)

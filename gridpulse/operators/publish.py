@@ -67,6 +67,19 @@ def enrich_readings(samples: DataFrame, devices: DataFrame) -> DataFrame:
                                                                         "longitude", "firmware"]])
 
 
+def updated_registry(devices: DataFrame, readings: DataFrame) -> DataFrame:
+    """The registry with every attribute as the device last reported it, and with devices that it lacked.
+
+    Each attribute is taken by itself from the newest reading that has it; what was never reported stays as registered.
+    """
+    attributes = ["building", "floor", "latitude", "longitude", "firmware"]
+    at = F.struct("event_ts", "id")
+    reported = readings.groupBy("device_id").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), at)).alias(f"new_{c}") for c in attributes])
+    return devices.join(reported, "device_id", "full").select(
+        "device_id", *[F.coalesce(f"new_{c}", c).alias(c) for c in attributes])
+
+
 def message_value(fields: dict[str, Column]) -> Column:
     """The JSON payload text from the 13 message fields; a NULL field leaves its key out."""
     return F.to_json(F.struct(*[fields[k].alias(k) for k in MESSAGE_KEYS]))

@@ -208,3 +208,17 @@ def temperature_pivot(buckets: DataFrame, buildings: list[str] | None = None) ->
 
 def humidity_pivot(buckets: DataFrame, buildings: list[str] | None = None) -> DataFrame:
     return measure_pivot(buckets, "avg_hum", buildings)
+
+
+def dashboard_outputs(latest: DataFrame, buckets: DataFrame,
+                      threshold: int = DEFAULT_LOW_BATTERY) -> dict[str, DataFrame]:
+    """Every output of one refresh by name, from one latest state and one limited rollup."""
+    return {
+        "kpis": fleet_kpis(latest, buckets, threshold),
+        "devices": ordered_devices(latest),
+        "buckets": buckets,
+        "temperature": temperature_pivot(buckets),
+        "humidity": humidity_pivot(buckets),
+        "statuses": ranked_statuses(status_distribution(latest)),
+        "positions": device_positions(latest),
+    }

@@ -45,10 +45,29 @@ def _in_window(start: str, end: str) -> Column:
     return (pickup >= _wall_clock(start)) & (pickup < _wall_clock(end))
 
 
+def _is_clean(start: str, end: str) -> Column:
+    return _in_window(start, end) & (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0)
+
+
 def clean_trips(trips: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Trips picked up in ``[start, end)`` with positive distance and fare (NULL drops the row)."""
-    return (trips.filter(_in_window(start, end) & (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
-            .select(*TRIP_FIELDS))
+    return trips.filter(_is_clean(start, end)).select(*TRIP_FIELDS)
+
+
+def borough_flows(trips: DataFrame, zones: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Clean trips from each pickup borough to each drop-off borough, with their mean distance and fare.
+
+    Trips are summed per pair of zones first, so only those sums meet the lookup.
+    """
+    pairs = (trips.filter(_is_clean(start, end)).groupBy("PULocationID", "DOLocationID")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("trip_distance").alias("distance"), F.sum("fare_amount").alias("fare")))
+    for zone, borough in (("PULocationID", "pickup_borough"), ("DOLocationID", "dropoff_borough")):
+        lookup = zones.select(F.col("LocationID").alias(zone), F.col("Borough").alias(borough), F.lit(True).alias("known"))
+        name = F.when(F.col("known"), F.col(borough)).otherwise(F.lit(UNMATCHED_BOROUGH))
+        pairs = pairs.join(lookup, zone, "left").withColumn(borough, name).drop("known")
+    return (pairs.groupBy("pickup_borough", "dropoff_borough")
+            .agg(F.sum("n").alias("trips"), (F.sum("distance") / F.sum("n")).alias("avg_distance"),
+                 (F.sum("fare") / F.sum("n")).alias("avg_fare")))
 
 
 def enrich_trips(clean: DataFrame, zones: DataFrame) -> DataFrame:

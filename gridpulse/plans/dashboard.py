@@ -1,18 +1,17 @@
 """Dashboard jobs over the stored reading table.
 
-``refresh`` derives every dashboard output from one scan definition and one ``as_of``:
-the latest state per device and the limited minute rollup are each computed once,
-persisted, and shared by the indicators, pivots, histogram and map.
+``refresh_dashboard`` stores every dashboard output of one ``as_of``: the latest state per device and the
+limited minute rollup are each computed once and shared by the indicators, pivots, histogram and map.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import telemetry as tm
+from gridpulse.session import run_dir
 from gridpulse.sources import Dataset, scan_readings
+from gridpulse.streaming.state import store_outputs
 
 # The instant the stored snapshot is viewed at, unless a caller passes another.
 SNAPSHOT_AS_OF = "2024-06-15T00:00:00Z"
@@ -69,6 +68,7 @@ FLEET_KPIS_SQL = f"""
 SELECT o.online_cnt, e.events_30m, m.avg_latency, b.low_battery
 FROM ({ONLINE_COUNT_SQL}) o, ({RECENT_EVENT_COUNT_SQL}) e, ({MEAN_LATENCY_SQL}) m, ({LOW_BATTERY_COUNT_SQL}) b
 """
+REFRESH_STREAM_SQL = f"SELECT TIMESTAMPTZ '2024-06-15 00:00:00+00' AS as_of, * FROM ({FLEET_KPIS_SQL})"
 TEMPERATURE_PIVOT_SQL = f"""
 PIVOT (SELECT ts_minute, building, avg_temp FROM ({LIMIT_ROLLUP_SQL})
        WHERE avg_temp IS NOT NULL AND NOT isnan(avg_temp))
@@ -89,59 +89,16 @@ def _buckets(readings: DataFrame, as_of, minutes: int, limit_rows: int | None) -
     return tm.limit_rollup(tm.minute_rollup(tm.recent_readings(readings, as_of, minutes)), limit_rows)
 
 
-@dataclass
-class DashboardSnapshot:
-    """Every dashboard output of one refresh."""
-
-    latest: DataFrame
-    buckets: DataFrame
-    kpis: DataFrame
-    devices: DataFrame
-    temperature: DataFrame
-    humidity: DataFrame
-    statuses: DataFrame
-    positions: DataFrame
-
-    def release(self) -> None:
-        self.latest.unpersist()
-        self.buckets.unpersist()
-
-
-def refresh(readings: DataFrame, as_of, minutes: int = tm.DEFAULT_HORIZON_MINUTES,
-            limit_rows: int | None = tm.DEFAULT_LIMIT_ROWS, threshold: int = tm.DEFAULT_LOW_BATTERY,
-            buildings: list[str] | None = None, cache: bool = True) -> DashboardSnapshot:
-    """One refresh: everything derives from the two shared results.
-
-    With ``cache`` the shared results are persisted once for all outputs, and the caller
-    releases them after writing (``DashboardSnapshot.release``).  Without it each output
-    recomputes them, which suits reading a single output such as the indicators.
-    """
-    latest = tm.latest_per_device(readings)
-    buckets = _buckets(readings, as_of, minutes, limit_rows)
-    if cache:
-        latest, buckets = latest.persist(), buckets.persist()
-    return DashboardSnapshot(
-        latest=latest,
-        buckets=buckets,
-        kpis=tm.fleet_kpis(latest, buckets, threshold),
-        devices=tm.ordered_devices(latest),
-        temperature=tm.temperature_pivot(buckets, buildings),
-        humidity=tm.humidity_pivot(buckets, buildings),
-        statuses=tm.ranked_statuses(tm.status_distribution(latest)),
-        positions=tm.device_positions(latest),
-    )
-
-
 # ---------------------------------------------------------------- jobs over a dataset folder
 
 
-def refresh_dashboard(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
-    """The four fleet indicators of one refresh (the other outputs are on the snapshot).
-
-    The indicators read each shared result once, so nothing is cached and nothing is left
-    for the caller to release.
-    """
-    return refresh(_readings(spark, root), as_of, cache=False).kpis
+def refresh_dashboard(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF, output: str | None = None) -> DataFrame:
+    """Store every output of one refresh under ``output`` (a new folder under the shared folder when omitted)
+    and return its four fleet indicators."""
+    output, readings = output or run_dir(spark, "dashboard"), _readings(spark, root)
+    store_outputs(tm.latest_per_device(readings),
+                  _buckets(readings, as_of, tm.DEFAULT_HORIZON_MINUTES, tm.DEFAULT_LIMIT_ROWS), output)
+    return spark.read.parquet(f"{output}/kpis")
 
 
 def latest_per_device(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ to the captured topic records as one DataFrame.  ``ingest_readings``, ``batched_
 and ``resume_ingest`` run the real streaming ingest into a reading table under the
 session's shared folder and return the table as stored.  ``merge_latest_state`` and
 ``merge_minute_rollup`` fold the ingested rows into stored results built from the
-reading table, rewriting only what the new rows touch.
+reading table, writing only what the new rows change.
 """
 
 from __future__ import annotations
@@ -13,20 +13,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.functions import seconds_between
+from gridpulse.functions import as_timestamp, minute_of, seconds_between
 from gridpulse.operators import ingest as ig
 from gridpulse.operators import merge as mg
 from gridpulse.operators import telemetry as tm
 from gridpulse.operators.joins import broadcast_if_small
 from gridpulse import schemas
-from gridpulse.schemas import READING_COLUMNS
+from gridpulse.plans.dashboard import SNAPSHOT_AS_OF
+from gridpulse.plans.publish import sample_messages
+from gridpulse.schemas import LATEST_COLUMNS, READING_COLUMNS
 from gridpulse.session import checkpointed, run_dir
 from gridpulse.sources import Dataset, scan_messages, scan_readings, sinks, stream_glob
-from gridpulse.sources.topic import read_file_topic, write_file_topic
+from gridpulse.sources.topic import BATCH_BYTES, publish_file_topic, read_file_topic, write_file_topic
 from gridpulse.streaming import ingest as si
 from gridpulse.streaming import state as st
 
 DEFAULT_HORIZON_MINUTES = tm.DEFAULT_HORIZON_MINUTES
+# When the consumer takes the records of published samples.
+INGEST_TIME = "2024-06-15T12:00:00Z"
 
 REPEATED_MESSAGES_SQL = """
 SELECT value, count(*) AS copies, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
@@ -142,31 +146,72 @@ def _new_rows(spark: SparkSession, root: str) -> DataFrame:
     return ig.accepted_readings(ig.classify(_messages(spark, root)), keep_source=True)
 
 
+def _merge(spark: SparkSession, table: str, fold: st.Fold, *changes: DataFrame) -> DataFrame:
+    """Add changes to a kept table, one after the other, and return the table as they leave it.
+
+    Each step writes only its own changes, so stored rows that it doesn't touch stay as they are.
+    """
+    add = st.write_by_batch(table, fold)
+    for number, rows in enumerate(changes):
+        add(rows, number)
+    return st.folded(spark, table, fold)
+
+
+def _merge_latest(spark: SparkSession, table: str, readings: DataFrame, new: DataFrame) -> DataFrame:
+    return _merge(spark, table, mg.newest_candidates, *[
+        mg.newest_candidates(mg.candidates(rows, is_new)) for rows, is_new in ((readings, False), (new, True))])
+
+
+def _merge_rollup(spark: SparkSession, table: str, readings: DataFrame, new: DataFrame) -> DataFrame:
+    return mg.rollup_from_parts(_merge(spark, table, mg.combine_parts, mg.rollup_parts(readings), mg.rollup_parts(new)))
+
+
 def merge_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Build the latest-state table from the reading table, upsert the ingested messages
     into it, and return the table as stored."""
-    base = run_dir(spark, "merge-latest")
-    table = f"{base}/latest"
-    mg.write_latest_state(tm.latest_per_device(_readings(spark, root)), table)
-    mg.merge_latest_state(spark, table, _new_rows(spark, root), f"{base}/staging")
-    return mg.read_latest_state(spark, table)
+    table = run_dir(spark, "merge-latest")
+    return _merge_latest(spark, table, _readings(spark, root), _new_rows(spark, root)).select(*LATEST_COLUMNS)
 
 
 def merge_minute_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Build the stored full-history rollup from the reading table, fold the ingested
     messages into it, and return the rollup as stored."""
-    base = run_dir(spark, "merge-rollup")
-    table = f"{base}/rollup"
-    mg.write_rollup_parts(mg.rollup_parts(_readings(spark, root)), table)
-    mg.merge_rollup_parts(spark, table, _new_rows(spark, root), f"{base}/staging")
-    return mg.read_rollup(spark, table)
+    return _merge_rollup(spark, run_dir(spark, "merge-rollup"), _readings(spark, root), _new_rows(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str, minutes: int = DEFAULT_HORIZON_MINUTES) -> DataFrame:
+    """Store every accepted message however late it is, fold it into both stored results, and say what it did there.
 
+    ``inside_horizon`` says whether its event lies within ``minutes`` of its ingest time, so that it still
+    revises a dashboard bucket; ``bucket_events`` counts the readings that its minute and building now have;
+    ``becomes_latest`` says whether it is now its device's newest row, which a late message never is when a newer
+    row exists.
+    """
+    base, readings = run_dir(spark, "late-arrivals"), _readings(spark, root)
+    new = checkpointed(_new_rows(spark, root))
+    sinks.ensure_table(spark, f"{base}/readings")
+    sinks.append_readings(new.select(*READING_COLUMNS), f"{base}/readings")
+    latest = _merge_latest(spark, f"{base}/latest", readings, new)
+    winners = checkpointed(latest.filter("is_new").select(
+        "device_id", F.col("partition").alias("_wp"), F.col("offset").alias("_wo")))
+    buckets = _merge_rollup(spark, f"{base}/rollup", readings, new).select(
+        "ts_minute", "building", F.col("events").alias("bucket_events"))
+    arrival = new.select("partition", "offset", "device_id", "building", "event_ts", "ingest_ts",
+                         minute_of(F.col("event_ts")).alias("ts_minute"),
+                         seconds_between(F.col("ingest_ts"), F.col("event_ts")).alias("delay_seconds"))
+    is_winner = (F.col("_wp") == F.col("partition")) & (F.col("_wo") == F.col("offset"))
+    return (arrival.join(broadcast_if_small(winners), "device_id", "left").join(buckets, ["ts_minute", "building"], "left")
+            .select("partition", "offset", "device_id", "event_ts", "ingest_ts", "delay_seconds",
+                    (F.col("delay_seconds") < minutes * 60).alias("inside_horizon"), "bucket_events",
+                    F.coalesce(is_winner, F.lit(False)).alias("becomes_latest")))
 
-# ---------------------------------------------------------------- stateful streams
+
+# ---------------------------------------------------------------- streams
 
 
 def _reading_stream(spark: SparkSession, path: str) -> DataFrame:
-    return spark.readStream.schema(schemas.READINGS).option("maxFilesPerTrigger", 1).parquet(stream_glob(path))
+    return (spark.readStream.schema(schemas.READINGS).option("maxBytesPerTrigger", BATCH_BYTES)
+            .parquet(stream_glob(path)))
 
 
 def latest_state_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -188,32 +233,25 @@ def minute_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
     return st.read_minute_rollup(spark, f"{base}/table")
 
 
-def late_arrivals(spark: SparkSession, root: str, minutes: int = DEFAULT_HORIZON_MINUTES) -> DataFrame:
-    """What each accepted message does to the stored results when it arrives.
+def refresh_stream(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF, period: str = st.DEFAULT_REFRESH) -> DataFrame:
+    """Refresh the dashboard every ``period`` while the reading table streams in, then once more at ``as_of``.
 
-    Every accepted message is stored.  ``inside_horizon`` says whether its event lies
-    within ``minutes`` of its ingest time, so that it still revises a dashboard bucket;
-    ``becomes_latest`` says whether it is its device's newest row over the stored table and
-    all new rows, which a late message never is when a newer row exists.
+    Returns the indicators of that last refresh; all outputs are stored beside them.
     """
-    new = _new_rows(spark, root)
-    candidates = mg.candidates(tm.latest_per_device(_readings(spark, root)), False) \
-        .unionByName(mg.candidates(new, True))
-    winners = (candidates.groupBy("device_id")
-               .agg(F.max_by(F.struct("is_new", "partition", "offset"),
-                             F.struct(*[F.col(c) for c in mg.LATEST_ORDER])).alias("w"))
-               .filter(F.col("w.is_new"))
-               .select("device_id", F.col("w.partition").alias("_wp"), F.col("w.offset").alias("_wo")))
-    winners = checkpointed(winners)
-    arrival = new.select("partition", "offset", "device_id", "event_ts", "ingest_ts",
-                         seconds_between(F.col("ingest_ts"), F.col("event_ts")).alias("delay_seconds"))
-    # ``winners`` holds one row per device, stored once by the checkpoint; it is broadcast
-    # only when its checked size allows.
-    flagged = arrival.join(broadcast_if_small(winners), "device_id", "left")
-    horizon_us = F.lit(minutes * 60_000_000)
-    return flagged.select(
-        "partition", "offset", "device_id", "event_ts", "ingest_ts", "delay_seconds",
-        (F.unix_micros("ingest_ts") - F.unix_micros("event_ts") < horizon_us).alias("inside_horizon"),
-        F.coalesce((F.col("_wp") == F.col("partition")) & (F.col("_wo") == F.col("offset")), F.lit(False))
-        .alias("becomes_latest"))
+    base = run_dir(spark, "refresh-stream")
+    query = st.start_refresh(_reading_stream(spark, Dataset(root).path("readings")), f"{base}/tables", f"{base}/live",
+                             f"{base}/checkpoint", period, earliest=as_of)
+    st.stop_when_read(query)
+    st.refresh_at(spark, f"{base}/tables", as_of, f"{base}/last")
+    return spark.read.parquet(f"{base}/last/kpis").select(as_timestamp(as_of).alias("as_of"), "*")
+
+
+def publish_and_ingest(spark: SparkSession, root: str, taken_at=INGEST_TIME) -> DataFrame:
+    """Publish every raw sample to a new topic, ingest the topic, and return the stored readings.
 
+    Samples of devices that the registry lacks have no building and end in the quarantine.
+    """
+    run = IngestRun(spark, "publish-ingest")
+    publish_file_topic(sample_messages(spark, root), run.topic)
+    si.ingest_file_topic(spark, run.topic, run.target, run.rejects, run.checkpoint, taken_at=taken_at)
+    return stored_readings(spark, run.target)

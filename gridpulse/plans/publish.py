@@ -32,6 +32,16 @@ FROM sensor_samples s LEFT JOIN devices d ON s.device_id = d.device_id
 """
 
 
+_NEWEST_SQL = ", ".join(f"last({c} ORDER BY event_ts, id) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+                        for c in ("building", "floor", "latitude", "longitude", "firmware"))
+UPDATE_REGISTRY_SQL = f"""
+SELECT device_id, coalesce(r.building, d.building) AS building, coalesce(r.floor, d.floor) AS floor,
+       coalesce(r.latitude, d.latitude) AS latitude, coalesce(r.longitude, d.longitude) AS longitude,
+       coalesce(r.firmware, d.firmware) AS firmware
+FROM devices d FULL JOIN (SELECT device_id, {_NEWEST_SQL} FROM readings GROUP BY device_id) r USING (device_id)
+"""
+
+
 def _samples(spark: SparkSession, root: str) -> DataFrame:
     return scan_samples(spark, Dataset(root).path("sensor_samples"))
 
@@ -52,6 +62,14 @@ def enrich_readings(spark: SparkSession, root: str) -> DataFrame:
     return pb.enrich_readings(_samples(spark, root), _devices(spark, root))
 
 
+def update_registry(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the registry, brought up to date from the reading table, to ``target`` (a new folder under the
+    shared folder when omitted) and return it as the publish job reads it."""
+    target = target or run_dir(spark, "registry")
+    pb.updated_registry(_devices(spark, root), _readings(spark, root)).write.mode("errorifexists").parquet(target)
+    return scan_devices(spark, target)
+
+
 def sample_messages(spark: SparkSession, root: str) -> DataFrame:
     """One wire message per raw sample, as ``value`` text."""
     return pb.sample_messages(_samples(spark, root), _devices(spark, root))

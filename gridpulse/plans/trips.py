@@ -32,6 +32,15 @@ ENRICH_TRIPS_SQL = f"""
 SELECT c.*, z.LocationID, CASE WHEN z.LocationID IS NULL THEN 'Unknown' ELSE z.Borough END AS Borough
 FROM ({CLEAN_TRIPS_SQL}) c LEFT JOIN zones z ON c.PULocationID = z.LocationID
 """
+BOROUGH_FLOWS_SQL = """
+SELECT CASE WHEN p.LocationID IS NULL THEN 'Unknown' ELSE p.Borough END AS pickup_borough,
+       CASE WHEN d.LocationID IS NULL THEN 'Unknown' ELSE d.Borough END AS dropoff_borough,
+       count(*) AS trips, avg(trip_distance) AS avg_distance, avg(fare_amount) AS avg_fare
+FROM trips t LEFT JOIN zones p ON t.PULocationID = p.LocationID LEFT JOIN zones d ON t.DOLocationID = d.LocationID
+WHERE tpep_pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00'
+  AND tpep_pickup_datetime < TIMESTAMP '2024-01-01 00:00:00' AND trip_distance > 0 AND fare_amount > 0
+GROUP BY 1, 2
+"""
 _MONTH_SQL = "CAST(date_trunc('month', tpep_pickup_datetime) AS DATE)"
 BOROUGH_MIX_SQL = f"""
 SELECT Borough AS borough, count(*) AS trips, count(*) / sum(count(*)) OVER () AS share
@@ -125,6 +134,10 @@ def enrich_trips(spark: SparkSession, root: str) -> DataFrame:
     return _enriched(spark, root)
 
 
+def borough_flows(spark: SparkSession, root: str) -> DataFrame:
+    return tr.borough_flows(_trips(spark, root, fields_only=False), _zones(spark, root))
+
+
 def borough_mix(spark: SparkSession, root: str) -> DataFrame:
     return tr.borough_mix(_enriched(spark, root))
 

@@ -1,21 +1,21 @@
-"""Streams that keep the dashboard's two shared results current.
+"""Tables kept current by streams and merges, and the dashboard refresh that reads them.
 
 * ``start_latest_state`` keeps one state row per device with ``max_by`` over the
-  (event_ts, id) order, and after each micro-batch upserts the changed devices into a latest-state table.
+  (event_ts, id) order, and after each micro-batch adds the changed devices to a latest-state table.
 * ``start_minute_rollup`` adds each micro-batch's sums and counts per minute and building to a stored rollup.
   It holds no state between batches, so a reading of any age still revises its minute.
-* ``start_refresh`` recomputes every dashboard output on a fixed period from the stored
-  table, ticking on Spark's rate source so that the horizon moves even when no reading
-  arrives.
-
-Both tables keep one ``batch=<n>`` folder per micro-batch, overwritten when the batch is retried, and
-readers fold the folders' rows: the newest row per device, or the sum per minute.  Every few batches one batch
-writes the whole folded table, and readers skip the batches before it.  Folding does not depend on the order of
-batches.  Batch numbers go on from those in the table when a stream starts on a new checkpoint.
+* ``start_refresh`` takes new readings on a fixed period and stores every dashboard output at the tick's
+  instant.  It reads the latest state and the readings of the horizon that it keeps, never all history.
+
+A kept table has one ``batch=<n>`` folder per micro-batch, overwritten when the batch is retried, and
+readers fold the folders' rows: the newest row per device, or the sum per minute.  A batch writes only what it changes.
+Every few batches the folded table up to then is stored beside them, and readers start from there once a marker
+names it.  Batch numbers go on from those in the table when a stream starts on a new checkpoint.
 """
 
 from __future__ import annotations
 
+import time
 from typing import Callable
 
 from pyspark.errors import AnalysisException
@@ -23,23 +23,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridpulse.functions import as_timestamp
 from gridpulse.operators import merge as mg
 from gridpulse.operators import telemetry as tm
-from gridpulse.schemas import LATEST_COLUMNS, ROLLUP_COLUMNS
+from gridpulse.schemas import LATEST_COLUMNS
 from gridpulse.streaming.ingest import kept_with
 
 BATCH = "batch"
-# Markers of compacted batches; Parquet readers skip folders starting with "_".
-COMPACTED = "_compacted"
+# Parquet readers skip folders starting with "_": markers of folded tables, and those tables.
+COMPACTED, FOLDED = "_compacted", "_folded"
 DEFAULT_REFRESH = "2 seconds"
-# Every this many micro-batches, the batch writes the whole current table instead of its changes.
+# Every this many micro-batches, the folded table is stored.
 DEFAULT_COMPACT_EVERY = 20
+# What the rollup of the dashboard's horizon reads.
+RECENT_COLUMNS = ["event_ts", "building", "temperature_c", "humidity_pct", "latency_ms"]
 
 Fold = Callable[[DataFrame], DataFrame]
 
 
 def compacted_base(spark: SparkSession, path: str, before: int | None = None) -> int:
-    """The newest batch (older than ``before``) that holds the whole table; 0 if there is none."""
+    """The newest batch (older than ``before``) up to which a folded table is stored; 0 if there is none."""
     try:
         marks = spark.read.parquet(f"{path}/{COMPACTED}")
         row = (marks if before is None else marks.filter(F.col(BATCH) < before)).agg(F.max(BATCH)).first()
@@ -57,31 +60,30 @@ def next_batch(spark: SparkSession, path: str) -> int:
     return 0 if last is None else int(last) + 1
 
 
+def folded(spark: SparkSession, path: str, fold: Fold, before: int | None = None) -> DataFrame:
+    """The table at ``path`` as its batches (those older than ``before``) leave it."""
+    base = compacted_base(spark, path, before)
+    rows = spark.read.parquet(path).filter(F.col(BATCH) >= base)
+    rows = (rows if before is None else rows.filter(F.col(BATCH) < before)).drop(BATCH)
+    return fold(rows.unionByName(spark.read.parquet(f"{path}/{FOLDED}/{base}")) if base else rows)
+
+
 def write_by_batch(path: str, fold: Fold, first: int = 0,
                    compact_every: int | None = DEFAULT_COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     """The micro-batch writer of a table kept as one folder per batch, numbered from ``first``.
 
-    A compacting batch folds everything since the last compaction *before* it, so when it is retried it
-    never takes its own unfinished output for the table.
+    A folded table holds the batches *before* its number and counts only once its marker is written, so readers
+    and retries never take a row twice.
     """
     def write(changed: DataFrame, batch_id: int) -> None:
         number, spark = first + batch_id, changed.sparkSession
-        out = f"{path}/{BATCH}={number}"
-        if not compact_every or number == 0 or number % compact_every:
-            changed.write.mode("overwrite").parquet(out)
-            return
-        base = compacted_base(spark, path, number)
-        earlier = spark.read.parquet(path).filter((F.col(BATCH) >= base) & (F.col(BATCH) < number)).drop(BATCH)
-        fold(earlier.unionByName(changed)).write.mode("overwrite").parquet(out)
-        spark.createDataFrame([(number,)], f"{BATCH} long").write.mode("append").parquet(f"{path}/{COMPACTED}")
+        changed.write.mode("overwrite").parquet(f"{path}/{BATCH}={number}")
+        if compact_every and number and number % compact_every == 0:
+            folded(spark, path, fold, number).write.mode("overwrite").parquet(f"{path}/{FOLDED}/{number}")
+            spark.createDataFrame([(number,)], f"{BATCH} long").write.mode("append").parquet(f"{path}/{COMPACTED}")
     return write
 
 
-def _folded(spark: SparkSession, path: str, fold: Fold) -> DataFrame:
-    rows = spark.read.parquet(path)
-    return fold(rows.filter(F.col(BATCH) >= compacted_base(spark, path)).drop(BATCH))
-
-
 def _start(changes: DataFrame, mode: str, table: str, checkpoint: str, fold: Fold, available_now: bool,
            compact_every: int | None, each: Fold | None = None) -> StreamingQuery:
     spark = changes.sparkSession
@@ -106,7 +108,7 @@ def start_latest_state(readings: DataFrame, table: str, checkpoint: str, availab
 
 
 def read_latest_state(spark: SparkSession, table: str) -> DataFrame:
-    return _folded(spark, table, newest_rows).select(*LATEST_COLUMNS)
+    return folded(spark, table, newest_rows).select(*LATEST_COLUMNS)
 
 
 def start_minute_rollup(readings: DataFrame, table: str, checkpoint: str, available_now: bool = False,
@@ -116,29 +118,73 @@ def start_minute_rollup(readings: DataFrame, table: str, checkpoint: str, availa
 
 
 def read_minute_rollup(spark: SparkSession, table: str) -> DataFrame:
-    return mg.rollup_from_parts(_folded(spark, table, mg.combine_parts)).select(*ROLLUP_COLUMNS)
+    return mg.rollup_from_parts(folded(spark, table, mg.combine_parts))
 
 
-def start_refresh(spark: SparkSession, read_readings: Callable[[], DataFrame], output: str, checkpoint: str,
-                  period: str = DEFAULT_REFRESH, limit_rows: int | None = tm.DEFAULT_LIMIT_ROWS) -> StreamingQuery:
-    """Every ``period``, derive the dashboard outputs at the tick's instant and store them.
+# ---------------------------------------------------------------- the periodic refresh
+
+
+def store_outputs(latest: DataFrame, buckets: DataFrame, output: str) -> None:
+    """Compute the two shared results once and store every dashboard output as ``output/<name>``."""
+    latest, buckets = latest.persist(), buckets.persist()
+    try:
+        for name, rows in tm.dashboard_outputs(latest, buckets).items():
+            rows.write.mode("overwrite").parquet(f"{output}/{name}")
+    finally:
+        latest.unpersist()
+        buckets.unpersist()
+
+
+def refresh_at(spark: SparkSession, tables: str, as_of, output: str,
+               limit_rows: int | None = tm.DEFAULT_LIMIT_ROWS) -> None:
+    """Store the outputs of one instant from the tables that ``start_refresh`` keeps."""
+    recent = tm.recent_readings(folded(spark, f"{tables}/recent", lambda rows: rows), as_of)
+    store_outputs(read_latest_state(spark, f"{tables}/latest"), tm.limit_rollup(tm.minute_rollup(recent), limit_rows),
+                  output)
 
-    Each tick writes the indicators, ordered device table, pivots, histogram and positions
-    under ``output/<name>``, replacing the previous refresh.
-    """
-    from gridpulse.plans.dashboard import refresh
 
-    def on_tick(ticks: DataFrame, batch_id: int) -> None:
-        as_of = ticks.agg(F.max("timestamp")).first()[0]
-        if as_of is None:
-            return
-        snap = refresh(read_readings(), as_of, limit_rows=limit_rows)
+def start_refresh(readings: DataFrame, tables: str, output: str, checkpoint: str, period: str = DEFAULT_REFRESH,
+                  earliest=None, limit_rows: int | None = tm.DEFAULT_LIMIT_ROWS) -> StreamingQuery:
+    """Every ``period``, take the readings that arrived and store the outputs at the tick's instant.
+
+    The clock is part of the stream, so ticks go on when no reading arrives, and one micro-batch fixes both the rows
+    and the instant.  ``tables`` keeps the latest state and the readings of the horizon.  Older readings leave it,
+    unless a refresh at the instant ``earliest`` is still to come.
+    """
+    spark, columns = readings.sparkSession, [*LATEST_COLUMNS, "id"]
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    ticks = clock.select(*[F.lit(None).cast(readings.schema[c].dataType).alias(c) for c in columns],
+                         F.col("timestamp").alias("tick"))
+    first = int(kept_with(spark, checkpoint, "first_batch", lambda: str(next_batch(spark, f"{tables}/latest"))))
+
+    def on_tick(batch: DataFrame, number: int) -> None:
+        batch = batch.persist()
         try:
-            for name in ("kpis", "devices", "temperature", "humidity", "statuses", "positions", "buckets"):
-                getattr(snap, name).write.mode("overwrite").parquet(f"{output}/{name}")
+            tick = batch.agg(F.max(F.unix_micros("tick"))).first()[0]
+            as_of = F.current_timestamp() if tick is None else F.timestamp_micros(F.lit(tick))
+            oldest = as_of if earliest is None else F.least(as_of, as_timestamp(earliest))
+            arrived = batch.filter(F.col("tick").isNull())
+            write_by_batch(f"{tables}/latest", newest_rows, first)(newest_rows(arrived), number)
+            write_by_batch(f"{tables}/recent", lambda rows: tm.recent_readings(rows, oldest), first)(
+                tm.recent_readings(arrived.select(*RECENT_COLUMNS), oldest), number)
+            refresh_at(spark, tables, as_of, output, limit_rows)
         finally:
-            snap.release()
-
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-    return (ticks.writeStream.trigger(processingTime=period).foreachBatch(on_tick)
-            .option("checkpointLocation", checkpoint).start())
+            batch.unpersist()
+
+    stream = readings.select(*columns, F.lit(None).cast("timestamp").alias("tick")).unionByName(ticks)
+    return (stream.writeStream.trigger(processingTime=period).foreachBatch(on_tick)
+            .option("checkpointLocation", f"{checkpoint}/stream").start())
+
+
+def stop_when_read(query: StreamingQuery, poll_seconds: float = 0.2) -> None:
+    """Stop ``query`` once a batch has found no new file in its file sources."""
+    while query.isActive:
+        progress = query.lastProgress
+        files = [s for s in progress["sources"] if "FileStream" in s["description"]] if progress else []
+        if files and all(s["startOffset"] == s["endOffset"] for s in files):
+            break
+        time.sleep(poll_seconds)
+    failure = query.exception()
+    query.stop()
+    if failure:
+        raise failure

@@ -153,32 +153,48 @@ def test_late_arrivals_agree_with_merge(spark):
     assert winners.groupBy("device_id").count().filter("count > 1").count() == 0
 
 
-def test_refresh_stream_stores_every_output(spark, scratch):
-    root = data_dir("sf0.001")
-    base = f"{scratch}/refresh-{uuid.uuid4().hex[:8]}"
-    readings_path = Dataset(root).path("readings")
-    query = st.start_refresh(spark, lambda: scan_readings(spark, readings_path), f"{base}/out",
-                             f"{base}/ckpt", period="1 second")
-    try:
-        deadline = time.time() + 120
-        while not os.path.exists(f"{base}/out/buckets/_SUCCESS") and time.time() < deadline:
-            time.sleep(0.5)
-    finally:
-        query.stop()
-    assert os.path.exists(f"{base}/out/buckets/_SUCCESS")
-    # Ticks carry the current time, so the 30-minute horizon over the stored history is empty.
-    kpis = spark.read.parquet(f"{base}/out/kpis").collect()
-    latest = tm.latest_per_device(scan_readings(spark, readings_path))
-    batch = tm.fleet_kpis(latest, latest.limit(0).select(
-        F.lit(None).cast("timestamp").alias("ts_minute"), F.lit(None).cast("string").alias("building"),
-        F.lit(None).cast("double").alias("avg_temp"), F.lit(None).cast("double").alias("avg_hum"),
-        F.lit(None).cast("double").alias("avg_latency"), F.lit(None).cast("long").alias("events"))).collect()
-    assert [r.asDict() for r in kpis] == [r.asDict() for r in batch]
-    assert kpis[0]["events_30m"] == 0 and kpis[0]["avg_latency"] == 0
-    stored_devices = spark.read.parquet(f"{base}/out/devices")
-    assert compare(stored_devices.toArrow(), latest.toArrow()) is None
-    assert spark.read.parquet(f"{base}/out/statuses").count() == \
-        latest.filter(F.col("status").isNotNull()).select("status").distinct().count()
+def test_refresh_ticks_on_and_drops_readings_behind_the_horizon(spark, scratch):
+    root, base = data_dir("sf0.001"), f"{scratch}/refresh-{uuid.uuid4().hex[:8]}"
+    readings = scan_readings(spark, Dataset(root).path("readings"))
+    readings.repartition(3).write.parquet(f"{base}/in")
+    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
+    query = st.start_refresh(stream, f"{base}/tables", f"{base}/live", f"{base}/ckpt", period="1 second")
+    st.stop_when_read(query)
+    assert len(query.recentProgress) > 3                 # three files, and a tick without a new one
+    assert spark.read.parquet(f"{base}/tables/recent").count() == 0
+    st.refresh_at(spark, f"{base}/tables", F.current_timestamp(), f"{base}/out")
+    kpis = spark.read.parquet(f"{base}/out/kpis").first()
+    latest = tm.latest_per_device(readings)
+    assert kpis["online_cnt"] == tm.online_count(latest).first()[0] and kpis["events_30m"] == kpis["avg_latency"] == 0
+    assert compare(spark.read.parquet(f"{base}/out/devices").toArrow(), latest.toArrow()) is None
+    statuses = spark.read.parquet(f"{base}/out/statuses")
+    assert compare(statuses.toArrow(), tm.status_distribution(latest).toArrow()) is None
+
+
+def test_published_samples_are_stored_as_readings(spark):
+    root = data_dir("odd")
+    got = plan.publish_and_ingest(spark, root)
+    assert got.select("id").distinct().count() == got.count()
+    samples, devices = (spark.read.parquet(Dataset(root).path(t)) for t in ("sensor_samples", "devices"))
+    known = samples.join(devices.select("device_id"), "device_id", "left_semi")
+    delay = (F.unix_millis(F.lit("2024-06-15T12:00:00Z").cast("timestamp")) - F.unix_millis("sample_ts"))
+    want = known.select("device_id", F.col("sample_ts").alias("event_ts"), "status",
+                        F.greatest(F.lit(0), delay).try_cast("int").alias("latency_ms"))
+    assert compare(got.select(*want.columns).toArrow(), want.toArrow()) is None
+
+
+def test_a_merge_leaves_stored_files_alone(spark, scratch):
+    table = f"{scratch}/merge-{uuid.uuid4().hex[:8]}"
+    readings = scan_readings(spark, Dataset(data_dir("sf0.001")).path("readings"))
+    add = st.write_by_batch(table, st.newest_rows)
+    add(st.newest_rows(readings), 0)
+    before = {f: os.stat(f"{table}/batch=0/{f}").st_mtime_ns for f in os.listdir(f"{table}/batch=0")}
+    newer = readings.limit(1).withColumn("event_ts", F.col("event_ts") + F.expr("INTERVAL 99 DAYS"))
+    add(st.newest_rows(newer), 1)
+    assert before == {f: os.stat(f"{table}/batch=0/{f}").st_mtime_ns for f in os.listdir(f"{table}/batch=0")}
+    assert spark.read.parquet(f"{table}/batch=1").count() == 1
+    expected = tm.latest_per_device(readings.unionByName(newer))
+    assert compare(st.read_latest_state(spark, table).toArrow(), expected.toArrow()) is None
 
 
 def test_kafka_options_bound_batches():
