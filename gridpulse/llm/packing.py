@@ -17,6 +17,7 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,26 +38,32 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 SPLIT_RUNS = SPLIT.removesuffix(r"|\s+") + r"|\s+(?!\S)|\s+"
 
 
+@cache
 def load_encoder(folder: str, name: str = "byte_bpe_50k") -> Callable[[str], np.ndarray]:
     """Text to token ids as the tokenizer file ``<name>.json`` gives them, without added tokens.
 
     Ordinary texts go through the same vocabulary stored as merge ranks, which is several times as fast.
+    A process loads each encoder once, and only when a text needs it.
     """
     import tiktoken
     from tokenizers import Tokenizer
 
-    with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    plain = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    runs = tiktoken.Encoding(f"{name}_runs", pat_str=SPLIT_RUNS, mergeable_ranks=ranks, special_tokens={})
-    full = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+    @cache
+    def ranked(pattern: str) -> tiktoken.Encoding:
+        with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as f:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    @cache
+    def full() -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+
     space_run = re.compile(r"\s\s")
 
     def encode(text: str) -> np.ndarray:
         if END_OF_TEXT in text:
-            return np.array(full.encode(text, add_special_tokens=False).ids, "<u4")
-        encoder = runs if space_run.search(text) else plain
-        return np.array(encoder.encode_ordinary(text), "<u4")
+            return np.array(full().encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(ranked(SPLIT_RUNS if space_run.search(text) else SPLIT).encode_ordinary(text), "<u4")
 
     return encode
 
@@ -122,7 +129,8 @@ def pack_partition(docs: Iterator[tuple], encode: Callable[[str], np.ndarray], s
         for start in range(0, whole, size):
             yield [(key, len(ids), start, ids[start:start + size])]
         if whole < len(ids):
-            full = packer.place((key, len(ids), whole, ids[whole:]), len(ids) - whole)
+            # A copy, so that a waiting piece doesn't keep its whole document in memory.
+            full = packer.place((key, len(ids), whole, ids[whole:].copy()), len(ids) - whole)
             if full:
                 yield full
     yield from _without_padding(packer.rest(), size)
@@ -160,7 +168,7 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", window: int = WIN
         first = next(rows_out := pieces(), None)
         if first is not None:
             types = [seen["key"], *[pa.int64()] * 5, pa.binary()]
-            yield from batches_of(_chain(first, rows_out), [id_column, *PIECE_COLUMNS], types, 5000)
+            yield from batches_of(_chain(first, rows_out), [id_column, *PIECE_COLUMNS], types, 500)
 
     return rows.mapInArrow(pack, f"`{id_column}` {id_type.simpleString()}, "
                            + ", ".join(f"`{c}` {t}" for c, t in PIECE_COLUMNS.items()))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +39,9 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 _SPANS_DDL = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
+@cache
 def load_counter(folder: str, name: str = "byte_bpe_50k"):
-    """A function that counts the tokens of a short string."""
+    """A function that counts the tokens of a short string; a process loads the vocabulary once."""
     import tiktoken
 
     with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as f:
@@ -64,22 +66,22 @@ def secret_spans(text: str, count_tokens) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    taken = list(spans)
+    # Candidates come in order and don't overlap: what is covered up to a candidate's end is enough to know.
+    taken, at, covered = sorted((a, b) for _, a, b in spans), 0, 0
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if not any(a < end and start < b for _, a, b in taken) and is_random(m[0], count_tokens):
+        while at < len(taken) and taken[at][0] < end:
+            covered, at = max(covered, taken[at][1]), at + 1
+        if covered <= start and is_random(m[0], count_tokens):
             spans.append(("random", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def find_secrets(text: Column, tokenizer_dir: str = TOKENIZER_DIR) -> Column:
     """An array of ``(kind, start, end)`` structs for each text."""
-    cache: dict = {}
-
     def scan(texts: pa.Array) -> pa.Array:
-        if not cache:
-            cache["count"] = load_counter(tokenizer_dir)
-        rows = [[dict(zip(("kind", "start", "end"), s)) for s in secret_spans(t.as_py() or "", cache["count"])]
+        count = load_counter(tokenizer_dir)
+        rows = [[dict(zip(("kind", "start", "end"), s)) for s in secret_spans(t.as_py() or "", count)]
                 for t in texts]
         return pa.array(rows, _SPANS)
 
@@ -92,13 +94,11 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER, tokenizer_di
 
     Overlapping spans become one placeholder.  Texts without secrets stay as they are.
     """
-    cache: dict = {}
-
     def clean(texts: pa.Array) -> pa.Array:
-        if not cache:
-            cache["count"] = load_counter(tokenizer_dir)
-        return pa.array([None if t is None else _redacted(t, secret_spans(t, cache["count"]), placeholder)
-                         for t in texts.to_pylist()], pa.string())
+        count = load_counter(tokenizer_dir)
+        found = (t.as_py() for t in texts)
+        return pa.array([None if t is None else _redacted(t, secret_spans(t, count), placeholder) for t in found],
+                        pa.string())
 
     clean.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     out = docs.withColumn("__clean", F.arrow_udf(clean, "string")(F.col("text").cast("string")))
