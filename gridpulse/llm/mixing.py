@@ -5,7 +5,8 @@ probability per domain, and a document's tokens count towards every domain by th
 Projected gradient descent then fits nonnegative rates, starting from one copy of each document,
 so that the expected token totals per domain meet the targets.  Every step is one
 aggregation over the corpus: a rate depends only on the steps taken and the document's probabilities, so no
-per-document state is kept.
+per-document state is kept.  Steps are scaled by the curvature over documents whose rate is still above zero, since
+the others cannot give way any further; a handful of steps then suffices.
 
 A missing or empty text has no tokens and no evidence: it gets the average probabilities and the rate that
 follows.  Repeated rows get equal rates.  An empty table gives an empty result.
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm.common import read_table
+from gridpulse.llm.common import as_bytes, read_table
 from gridpulse.session import checkpointed
 
 # Domains told by the label table, and the share of tokens wanted from each.
@@ -63,12 +64,13 @@ class DomainClassifier:
         for row, s in zip(x, seen):
             row[[self.index[t] for t in s & self.index.keys()]] = 1
         x[:, -1] = 1
-        y, w, past = np.eye(k)[labels], np.zeros((x.shape[1], k)), np.full((x.shape[1], k), 1e-8)
+        y = np.eye(k, dtype=np.float32)[labels]
+        w, past = np.zeros((x.shape[1], k), np.float32), np.full((x.shape[1], k), 1e-8, np.float32)
         for _ in range(epochs if len(texts) else 0):
             gradient = x.T @ (y - self._softmax(x @ w)) / len(texts) - 1e-5 * w
             past += gradient ** 2
             w += 0.3 * gradient / np.sqrt(past)
-        self.weights = w
+        self.weights = w.astype(float)
         self.prior = y.mean(0) if len(texts) else np.full(k, 1 / k)
 
     @staticmethod
@@ -98,10 +100,9 @@ def memberships(text: Column, classifier: DomainClassifier) -> Column:
     """A struct per text: ``tokens``, its number of words, and ``p``, its probability per domain."""
 
     def member(texts: pa.Array) -> pa.Array:
-        rows = [t.as_py() or b"" for t in texts]
-        return pa.StructArray.from_arrays(
-            [pa.array([len(t.split()) for t in rows], pa.int64()),
-             pa.array([classifier.posterior(t).tolist() for t in rows], pa.list_(pa.float64()))], ["tokens", "p"])
+        rows = [(len(t.split()), classifier.posterior(t).tolist()) for t in as_bytes(texts)]
+        return pa.StructArray.from_arrays([pa.array([n for n, _ in rows], pa.int64()),
+                                           pa.array([p for _, p in rows], pa.list_(pa.float64()))], ["tokens", "p"])
 
     member.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(member, "struct<tokens:bigint,p:array<double>>")(text.cast("binary"))
@@ -120,23 +121,23 @@ def fit_rates(members: DataFrame, targets: list[float], total: float | None = No
     ``members`` has columns ``tokens`` and ``p``.  Without ``total``, nothing is repeated: the domain with the
     largest target stays whole and sets the size, and a domain scarcer than its target stays whole too.
     """
-    k, p, t = len(targets), F.col("p"), F.col("tokens")
-    first = members.agg(*[F.sum(t * p[i] * p[j]).alias(f"g{i}_{j}") for i in range(k) for j in range(k)],
-                        *[F.sum(t * p[i]).alias(f"m{i}") for i in range(k)]).first()
-    mass = np.array([first[f"m{i}"] or 0.0 for i in range(k)])
-    if not mass.sum():
-        return []
+    k, p = len(targets), F.col("p")
     shares = np.array(targets) / sum(targets)
     main = int(shares.argmax())
-    wanted = shares * total if total else np.minimum(mass, shares * mass[main] / shares[main])
-    curvature = np.array([[first[f"g{i}_{j}"] for j in range(k)] for i in range(k)])
-    scale = np.linalg.inv(curvature + 1e-6 * np.trace(curvature) * np.eye(k))
     steps: list[np.ndarray] = []
-    now = mass
-    while np.abs(now - wanted).max() > TOLERANCE * wanted.sum() and len(steps) < MAX_STEPS:
-        steps.append(scale @ (now - wanted))
-        row = members.agg(*[F.sum(t * p[i] * rate(p, steps)).alias(f"m{i}") for i in range(k)]).first()
-        now = np.array(list(row))
+    wanted = None
+    while len(steps) < MAX_STEPS:
+        rated = members.select("tokens", "p", rate(p, steps).alias("rate"))
+        kept, free = F.col("tokens") * F.col("rate"), F.when(F.col("rate") > 0, F.col("tokens"))
+        row = rated.agg(*[F.sum(kept * p[i]) for i in range(k)],
+                        *[F.sum(free * p[i] * p[j]) for i in range(k) for j in range(k)]).first()
+        sums = np.array([v or 0.0 for v in row])
+        now, curvature = sums[:k], sums[k:].reshape(k, k)
+        if wanted is None:
+            wanted = shares * total if total else np.minimum(now, shares * now[main] / shares[main])
+        if not curvature.any() or np.abs(now - wanted).max() <= TOLERANCE * wanted.sum():
+            break
+        steps.append(np.linalg.inv(curvature + 1e-6 * np.trace(curvature) * np.eye(k)) @ (now - wanted))
     return steps
 
 
@@ -147,14 +148,12 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     A fractional rate becomes one more copy for that share of documents, chosen by a hash of the text.
     """
     classifier = train_classifier(docs, labelled, list(targets))
-    member = memberships(F.col("text"), classifier)
-    members = checkpointed(docs.select(member.alias("m")).select("m.tokens", "m.p"))
-    steps = fit_rates(members, list(targets.values()), total)
-    found = docs.withColumn("__member", member)
+    found = checkpointed(docs.withColumn("__member", memberships(F.col("text"), classifier)))
+    steps = fit_rates(found.select("__member.tokens", "__member.p"), list(targets.values()), total)
     value = rate(F.col("__member.p"), steps)
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     copies = F.when(F.abs(value - F.round(value)) <= WHOLE, F.round(value)).otherwise(F.floor(value + chance))
-    return found.select(*[docs[c] for c in docs.columns if c != out], F.struct(
+    return found.select(*[found[c] for c in docs.columns if c != out], F.struct(
         "__member.tokens", "__member.p", value.alias("rate"), copies.cast("int").alias("copies")).alias(out))
 
 
