@@ -29,7 +29,9 @@ TRAIN_PAGES = 200            # labelled pages sampled from a table at most
 TRAIN_CHARS = 50_000         # longer pages are left out of that sample
 EPOCHS = 200
 
-SKIPPED = {"script", "style", "noscript", "template", "svg", "head", "iframe", "object", "select", "textarea", "canvas"}
+SKIPPED = {"template", "svg", "object", "select", "canvas"}
+# Elements whose content is no markup: only their own end tag closes them.  None is part of a page's text.
+RAW = {"script", "style", "noscript", "noframes", "iframe", "textarea", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "input", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span",
@@ -60,6 +62,7 @@ _COLUMN = {name: i for i, name in enumerate(FEATURES)}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>"
                     r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_RAW_END = {name: re.compile(rf"</{'(?:title|head)' if name == 'title' else name}(?=[\s/>])[^>]*>", re.I) for name in RAW}
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -73,7 +76,10 @@ class Block:
 
 
 def leaf_blocks(page: str) -> list[Block]:
-    """The text blocks of a page in page order, white space joined and references decoded."""
+    """The text blocks of a page in page order, white space joined and references decoded.
+
+    A head needs no end tag: all it may hold is without text, so any text behind it is the body's.
+    """
     blocks: list[Block] = []
     stack: list[tuple[str, frozenset]] = []          # open block-level tags with the hints down to them
     parts: list[str] = []
@@ -89,12 +95,18 @@ def leaf_blocks(page: str) -> list[Block]:
             parts.clear()
         linked = 0
 
-    for m in _TOKEN.finditer(page):
+    while m := _TOKEN.search(page, at):
         if skip is None and m.start() > at:
             parts.append(page[at:m.start()])
             linked += (m.start() - at) * bool(link_depth)
         at = m.end()
         name = (m[2] or "").lower()
+        if name in RAW:
+            if not m[1] and not m[3].endswith("/"):
+                end = _RAW_END[name].search(page, at)
+                # A title left open ends with the head or at the next tag, anything else with the page.
+                at = end.end() if end else page.find("<", at) if name == "title" and "<" in page[at:] else len(page)
+            continue
         if skip is not None:
             if m[1] and name == skip:
                 skip = None
@@ -129,7 +141,7 @@ def leaf_blocks(page: str) -> list[Block]:
                 del stack[i:]
                 break
         words = [name, *re.findall(r"[a-z]+", " ".join(filter(None, (x for g in _NAMES.findall(m[3]) for x in g))).lower())]
-        own = {_HINT[w] for w in words if w in _HINT} if name not in ("html", "body") else set()
+        own = {_HINT[w] for w in words if w in _HINT} if name not in ("html", "head", "body") else set()
         stack.append((name, (stack[-1][1] if stack else frozenset()) | own))
     if skip is None:
         parts.append(page[at:])
