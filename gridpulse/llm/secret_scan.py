@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_right
 from functools import cache
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_RANDOM_LENGTH)
+PART = re.compile(r"[A-Za-z0-9]+")
 # Identifiers that look random but are no secrets: digests of 128 to 512 bits, UUIDs, numbers and dates.
 IDENTIFIER = re.compile(r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}"
                         r"|[0-9A-Fa-f]{128}|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
@@ -57,23 +59,34 @@ def is_random(text: str, count_tokens, limit: float = MAX_CHARS_PER_TOKEN) -> bo
     return len(text) < limit * count_tokens(text)
 
 
+def unreported(text: str, start: int, end: int, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What the disjoint spans ``taken`` leave of a run; a part between separators goes only if covered completely."""
+    out, at = [], start
+    for part in PART.finditer(text, start, end) if taken else ():
+        i = bisect_right(taken, (part.start(), len(text))) - 1
+        if i >= 0 and taken[i][1] >= part.end():
+            out.append((at, part.start()))
+            at = part.end()
+    return [(a, b) for a, b in [*out, (at, end)] if b - a >= MIN_RANDOM_LENGTH]
+
+
 def secret_spans(text: str, count_tokens) -> list[tuple[str, int, int]]:
     """Spans of one text, by start and then by kind.
 
-    A random string inside or across a pattern's span is already reported and not repeated.
+    A random string that the patterns' spans cover completely is already reported and not repeated.
     """
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    # Candidates come in order and don't overlap: what is covered up to a candidate's end is enough to know.
-    taken, at, covered = sorted((a, b) for _, a, b in spans), 0, 0
+    taken: list[tuple[int, int]] = []
+    for a, b in sorted((a, b) for _, a, b in spans):
+        if taken and a <= taken[-1][1]:
+            taken[-1] = taken[-1][0], max(taken[-1][1], b)
+        else:
+            taken.append((a, b))
     for m in CANDIDATE.finditer(text):
-        start, end = m.span()
-        while at < len(taken) and taken[at][0] < end:
-            covered, at = max(covered, taken[at][1]), at + 1
-        if covered <= start and is_random(m[0], count_tokens):
-            spans.append(("random", start, end))
+        spans += [("random", a, b) for a, b in unreported(text, *m.span(), taken) if is_random(text[a:b], count_tokens)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
