@@ -1,10 +1,11 @@
 """Secret scans: credentials by pattern, and random strings by how badly a tokenizer compresses them.
 
 Three patterns find assigned credentials, access keys and long hexadecimal strings.  Besides, every
-long string that mixes letters and digits is encoded with a byte-pair vocabulary: written language and code
+long string with letters is encoded with a byte-pair vocabulary: written language and code
 names take few tokens, random strings take one for every character or two.  A string with
 fewer characters per token than the limit is reported, unless it is a known kind of identifier:
-a digest, a UUID, a plain number, a date, an address or a version.
+a digest, a UUID, a plain number, a date, an address or a version.  Where readable words raise a string's ratio,
+as in a path or behind a name, its parts between separators are judged on their own.
 
 Spans count code points and end exclusively.  A missing or empty text has no spans.
 """
@@ -33,9 +34,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_RANDOM_LENGTH)
 PART = re.compile(r"[A-Za-z0-9]+")
+UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+PART_OR_UUID = re.compile(rf"{UUID}(?![A-Za-z0-9])|[A-Za-z0-9]+")
 # Identifiers that look random but are no secrets: digests of 128 to 512 bits, UUIDs, numbers and dates.
 IDENTIFIER = re.compile(r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}"
-                        r"|[0-9A-Fa-f]{128}|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+                        rf"|[0-9A-Fa-f]{{128}}|{UUID}"
                         r"|[0-9_+/=-]+(?:[TZ][0-9_+/=-]*)*)")
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _SPANS_DDL = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -54,11 +57,33 @@ def load_counter(folder: str, name: str = "byte_bpe_50k"):
 
 def is_random(text: str, count_tokens, limit: float = MAX_CHARS_PER_TOKEN) -> bool:
     """Whether a string without spaces compresses too badly to be a word, name or known identifier."""
-    if not re.search("[0-9]", text) or not re.search("[A-Za-z]", text) or IDENTIFIER.fullmatch(text):
+    if not re.search("[A-Za-z]", text) or IDENTIFIER.fullmatch(text):
         return False
     return len(text) < limit * count_tokens(text)
 
 
+def random_spans(text: str, start: int, end: int, count_tokens, limit: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, int]]:
+    """The random strings in a run without spaces: the whole run, or else its parts between separators.
+
+    Neighbouring parts that each compress badly count as one string, since keys may hold separators.
+    """
+    if is_random(text[start:end], count_tokens, limit):
+        return [(start, end)]
+    found: list[tuple[int, int]] = []
+    joined = False
+    for part in PART_OR_UUID.finditer(text, start, end):
+        a, b = part.span()
+        known = b - a >= MIN_RANDOM_LENGTH and IDENTIFIER.fullmatch(part[0])
+        if known or b - a >= limit * count_tokens(part[0]):
+            joined = False
+        elif joined:
+            found[-1] = found[-1][0], b
+        else:
+            found.append((a, b))
+            joined = True
+    return [(a, b) for a, b in found if b - a >= MIN_RANDOM_LENGTH and is_random(text[a:b], count_tokens, limit)]
+
+
 def unreported(text: str, start: int, end: int, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """What the disjoint spans ``taken`` leave of a run; a part between separators goes only if covered completely."""
     out, at = [], start
@@ -86,7 +111,8 @@ def secret_spans(text: str, count_tokens) -> list[tuple[str, int, int]]:
         else:
             taken.append((a, b))
     for m in CANDIDATE.finditer(text):
-        spans += [("random", a, b) for a, b in unreported(text, *m.span(), taken) if is_random(text[a:b], count_tokens)]
+        for start, end in unreported(text, *m.span(), taken):
+            spans += [("random", a, b) for a, b in random_spans(text, start, end, count_tokens)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
