@@ -10,7 +10,8 @@ Large candidate groups are cut into tiles of bounded size that meet pairwise; ea
 link count per text and the links to one leader, never all pairs.
 
 Texts of fewer than five words form one shingle.  A missing text, or one without words, is linked to nothing and forms a class of its own
-row.  Missing ids are allowed; a class is named by its smallest id.
+row.  Missing and repeated ids are allowed.  A class is named by its smallest id, so classes without ids, or with
+the same one, share a name; its group key tells them apart.
 """
 
 from __future__ import annotations
@@ -131,10 +132,10 @@ def _text_key(text: Column) -> Column:
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, text_key, class_id, n_links`` per row of ``docs``.
+    """``doc_id, text_key, group_key, class_id, n_links`` per row of ``docs``.
 
     ``n_links`` counts the other documents at or above the similarity, copies included; linked documents
-    share a ``class_id``, the smallest id among them.
+    share a ``group_key``, which no other document has, and a ``class_id``, the smallest id among them.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     sketch = _sketch_udf(prefix_length(similarity))(F.col("text").cast("binary"))
@@ -171,16 +172,16 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     placed = checkpointed(placed)
     names = placed.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    classes = placed.join(names, "root").select("set_key", "class_id", "n_links")
+    classes = placed.join(names, "root").select("set_key", F.col("root").alias("group_key"), "class_id", "n_links")
     return rows.join(classes, "set_key", "left").select(
-        "doc_id", "text_key", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        "doc_id", "text_key", "group_key", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one_per_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each class of near copies: the one with the smallest id."""
     classes = checkpointed(near_copies(docs, similarity).where("n_links > 0"))
-    kept = (classes.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("one"))
+    kept = (classes.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("one"))
             .select("one.doc_id", "one.text_key"))
     marked = classes.select("doc_id", "text_key").join(
         kept.withColumn("stays", F.lit(True)), classes["doc_id"].eqNullSafe(kept["doc_id"])

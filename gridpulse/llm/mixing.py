@@ -9,7 +9,7 @@ per-document state is kept.  Steps are scaled by the curvature over documents wh
 the others cannot give way any further; a handful of steps then suffices.
 
 A missing or empty text has no tokens and no evidence: it gets the average probabilities and the rate that
-follows.  Repeated rows get equal rates.  An empty table gives an empty result.
+follows.  Repeated rows get equal rates, and each is drawn on its own.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ TRAIN_BYTES = 50_000         # longer documents are left out of that sample
 TERMS = 600                  # terms that the classifier looks for
 MAX_STEPS = 40
 TOLERANCE = 1e-3             # allowed error of a domain's total, as a share of all tokens
-WHOLE = 0.1                  # rates this close to a whole number count as that number
+GOLDEN = (5 ** 0.5 - 1) / 2  # multiples of it, without their whole part, spread evenly over 0 to 1
 
 _SHAPE = bytes(ord("A") if 65 <= b < 91 else ord("9") if 48 <= b < 58 else ord("a") if 97 <= b < 123 or b >= 128 else b
                for b in range(256))
@@ -108,6 +108,24 @@ def memberships(text: Column, classifier: DomainClassifier) -> Column:
     return F.arrow_udf(member, "struct<tokens:bigint,p:array<double>>")(text.cast("binary"))
 
 
+def draws(key: Column) -> Column:
+    """A number from 0 to 1 per row, hashed from an integer key; rows that repeat a key spread evenly.
+
+    The repeats are counted per batch of rows, so store the result before it is used twice.
+    """
+
+    def draw(keys: pa.Array) -> pa.Array:
+        seen: Counter = Counter()
+        out = []
+        for key in keys.to_pylist():
+            out.append((key % (1 << 52) / (1 << 52) + seen[key] * GOLDEN) % 1)
+            seen[key] += 1
+        return pa.array(out, pa.float64())
+
+    draw.__annotations__ = {"keys": pa.Array, "return": pa.Array}
+    return F.arrow_udf(draw, "double")(key)
+
+
 def rate(p: Column, steps: list[np.ndarray]) -> Column:
     """A document's rate after the given descent steps, each cut off at zero."""
     taken = F.array(*[F.array(*[F.lit(float(v)) for v in s]) for s in steps]) if steps else F.lit(None).cast("array<array<double>>")
@@ -145,14 +163,14 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
                   out: str = "mixture") -> DataFrame:
     """``docs`` with a struct column ``out``: ``tokens``, ``p`` per domain, ``rate`` and whole ``copies``.
 
-    A fractional rate becomes one more copy for that share of documents, chosen by a hash of the text.
+    A fractional rate becomes one more copy for that share of documents, chosen by a hash of id and text.
     """
     classifier = train_classifier(docs, labelled, list(targets))
-    found = checkpointed(docs.withColumn("__member", memberships(F.col("text"), classifier)))
+    found = checkpointed(docs.withColumn("__member", memberships(F.col("text"), classifier))
+                         .withColumn("__draw", draws(F.xxhash64("doc_id", "text"))))
     steps = fit_rates(found.select("__member.tokens", "__member.p"), list(targets.values()), total)
     value = rate(F.col("__member.p"), steps)
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    copies = F.when(F.abs(value - F.round(value)) <= WHOLE, F.round(value)).otherwise(F.floor(value + chance))
+    copies = F.floor(value + F.col("__draw"))
     return found.select(*[found[c] for c in docs.columns if c != out], F.struct(
         "__member.tokens", "__member.p", value.alias("rate"), copies.cast("int").alias("copies")).alias(out))
 
