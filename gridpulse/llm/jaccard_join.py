@@ -136,6 +136,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     ``n_links`` counts the other documents at or above the similarity, copies included; linked documents
     share a ``group_key``, which no other document has, and a ``class_id``, the smallest id among them.
+    Texts without words have no ``group_key``.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     sketch = _sketch_udf(prefix_length(similarity))(F.col("text").cast("binary"))
@@ -174,7 +175,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     names = placed.groupBy("root").agg(F.min("first_id").alias("class_id"))
     classes = placed.join(names, "root").select("set_key", F.col("root").alias("group_key"), "class_id", "n_links")
     return rows.join(classes, "set_key", "left").select(
-        "doc_id", "text_key", "group_key", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        "doc_id", "text_key", "group_key",
+        F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
@@ -195,5 +197,5 @@ def keep_one_per_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataF
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Class and number of links of every stored document."""
-    return near_copies(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+    """Class and number of links of every stored document; the group key tells classes with the same name apart."""
+    return near_copies(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links", "group_key")
