@@ -1,9 +1,8 @@
-"""N-gram Jaccard join: near copies by a forest of sorted MinHash prefixes, verified exactly.
+"""N-gram Jaccard join: near copies by equal MinHash prefixes, verified exactly.
 
-A text is the set of its five-word shingles.  Each tree of the forest orders texts by a signature of minimum
-hashes; texts that share a signature's prefix are candidates.  The prefix is shortened from the whole signature
-until pairs at the similarity threshold are found with the target recall.  Candidates are then compared by
-their whole shingle sets.
+A text is the set of its five-word shingles.  It has several signatures of minimum hashes; texts that share the
+prefix of one are candidates.  All prefixes have one length, the longest that finds pairs at the similarity
+threshold with the target recall.  Candidates are then compared by their whole shingle sets.
 
 Texts with equal sets count as one from the start, so a group of copies costs one comparison, however large.
 Large candidate groups are cut into tiles of bounded size that meet pairwise; each tile hands on a
