@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,3 +73,9 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     for i in range(1, n):
         out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + size]
     return mix64(out)
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches as tuples, one by one."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
