@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridpulse.functions import minute_of
 from gridpulse.schemas import LATEST_COLUMNS, ROLLUP_COLUMNS
@@ -56,6 +57,10 @@ def rollup_parts(readings: DataFrame) -> DataFrame:
                  *_sum_parts("lat", F.col("latency_ms").cast("double"))))
 
 
+PARTS = T.StructType([T.StructField("ts_minute", T.TimestampType()), T.StructField("building", T.StringType()),
+                      T.StructField("events", T.LongType()),
+                      *[T.StructField(f"{kind}_{p}", t) for p in ("temp", "hum", "lat")
+                        for kind, t in (("sum", T.DoubleType()), ("n", T.LongType()))]])
 _PART_COLUMNS = ["events", "sum_temp", "n_temp", "sum_hum", "n_hum", "sum_lat", "n_lat"]
 
 

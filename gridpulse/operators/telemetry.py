@@ -36,8 +36,14 @@ def latest_rows(readings: DataFrame, order: list[str | Column], key: str = "devi
 
 def latest_per_device(readings: DataFrame) -> DataFrame:
     """Newest whole reading of every device over all history; ties go to the greatest id.
-    NULLs in the chosen row are kept, never filled from older rows."""
-    return latest_rows(readings, ["event_ts", "id"])
+    NULLs in the chosen row are kept, never filled from older rows.
+
+    All history is only hashed, on two narrow columns, for each device's newest instant.  Whole rows are
+    read in a second pass, and compared only where a device has several at that instant.
+    """
+    newest = readings.groupBy(F.col("device_id").alias("_device")).agg(F.max("event_ts").alias("_newest"))
+    same = F.col("device_id").eqNullSafe(F.col("_device")) & F.col("event_ts").eqNullSafe(F.col("_newest"))
+    return latest_rows(readings.join(newest, same, "left_semi"), ["id"])
 
 
 def ordered_devices(latest: DataFrame) -> DataFrame:
@@ -210,15 +216,20 @@ def humidity_pivot(buckets: DataFrame, buildings: list[str] | None = None) -> Da
     return measure_pivot(buckets, "avg_hum", buildings)
 
 
-def dashboard_outputs(latest: DataFrame, buckets: DataFrame,
-                      threshold: int = DEFAULT_LOW_BATTERY) -> dict[str, DataFrame]:
-    """Every output of one refresh by name, from one latest state and one limited rollup."""
+# The outputs of one refresh.  Those of the horizon change with the instant, the others only with new readings.
+KPIS, BUCKETS, TEMPERATURE, HUMIDITY = HORIZON_OUTPUTS = ["kpis", "buckets", "temperature", "humidity"]
+DEVICES, STATUSES, POSITIONS = STATE_OUTPUTS = ["devices", "statuses", "positions"]
+OUTPUTS = [*HORIZON_OUTPUTS, *STATE_OUTPUTS]
+
+
+def dashboard_output(name: str, latest: DataFrame, buckets: DataFrame, threshold: int = DEFAULT_LOW_BATTERY) -> DataFrame:
+    """One output of a refresh, from its latest state and limited rollup."""
     return {
-        "kpis": fleet_kpis(latest, buckets, threshold),
-        "devices": ordered_devices(latest),
-        "buckets": buckets,
-        "temperature": temperature_pivot(buckets),
-        "humidity": humidity_pivot(buckets),
-        "statuses": ranked_statuses(status_distribution(latest)),
-        "positions": device_positions(latest),
-    }
+        KPIS: lambda: fleet_kpis(latest, buckets, threshold),
+        BUCKETS: lambda: buckets,
+        TEMPERATURE: lambda: temperature_pivot(buckets),
+        HUMIDITY: lambda: humidity_pivot(buckets),
+        DEVICES: lambda: ordered_devices(latest),
+        STATUSES: lambda: ranked_statuses(status_distribution(latest)),
+        POSITIONS: lambda: device_positions(latest),
+    }[name]()

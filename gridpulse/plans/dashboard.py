@@ -97,7 +97,8 @@ def refresh_dashboard(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF, outp
     and return its four fleet indicators."""
     output, readings = output or run_dir(spark, "dashboard"), _readings(spark, root)
     store_outputs(tm.latest_per_device(readings),
-                  _buckets(readings, as_of, tm.DEFAULT_HORIZON_MINUTES, tm.DEFAULT_LIMIT_ROWS), output)
+                  _buckets(readings, as_of, tm.DEFAULT_HORIZON_MINUTES, tm.DEFAULT_LIMIT_ROWS),
+                  lambda name, rows: rows.write.mode("overwrite").parquet(f"{output}/{name}"))
     return spark.read.parquet(f"{output}/kpis")
 
 

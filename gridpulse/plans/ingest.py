@@ -24,6 +24,7 @@ from gridpulse.plans.publish import sample_messages
 from gridpulse.schemas import LATEST_COLUMNS, READING_COLUMNS
 from gridpulse.session import checkpointed, run_dir
 from gridpulse.sources import Dataset, scan_messages, scan_readings, sinks, stream_glob
+from gridpulse.sources.commits import CommitLog
 from gridpulse.sources.topic import BATCH_BYTES, publish_file_topic, read_file_topic, write_file_topic
 from gridpulse.streaming import ingest as si
 from gridpulse.streaming import state as st
@@ -146,15 +147,17 @@ def _new_rows(spark: SparkSession, root: str) -> DataFrame:
     return ig.accepted_readings(ig.classify(_messages(spark, root)), keep_source=True)
 
 
-def _merge(spark: SparkSession, table: str, fold: st.Fold, *changes: DataFrame) -> DataFrame:
+def _merge(spark: SparkSession, path: str, fold: st.Fold, *changes: DataFrame) -> DataFrame:
     """Add changes to a kept table, one after the other, and return the table as they leave it.
 
     Each step writes only its own changes, so stored rows that it doesn't touch stay as they are.
     """
-    add = st.write_by_batch(table, fold)
-    for number, rows in enumerate(changes):
-        add(rows, number)
-    return st.folded(spark, table, fold)
+    log = CommitLog(spark, path)
+    for rows in changes:
+        change = log.begin()
+        st.add_rows(change, "merged", rows, fold)
+        change.commit()
+    return st.read_kept(spark, path, "merged", changes[0].schema, fold)
 
 
 def _merge_latest(spark: SparkSession, table: str, readings: DataFrame, new: DataFrame) -> DataFrame:
@@ -239,11 +242,11 @@ def refresh_stream(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF, period:
     Returns the indicators of that last refresh; all outputs are stored beside them.
     """
     base = run_dir(spark, "refresh-stream")
-    query = st.start_refresh(_reading_stream(spark, Dataset(root).path("readings")), f"{base}/tables", f"{base}/live",
-                             f"{base}/checkpoint", period, earliest=as_of)
+    query = st.start_refresh(_reading_stream(spark, Dataset(root).path("readings")), f"{base}/tables", f"{base}/checkpoint",
+                             period, earliest=as_of)
     st.stop_when_read(query)
-    st.refresh_at(spark, f"{base}/tables", as_of, f"{base}/last")
-    return spark.read.parquet(f"{base}/last/kpis").select(as_timestamp(as_of).alias("as_of"), "*")
+    st.refresh_at(spark, f"{base}/tables", as_of)
+    return st.read_outputs(spark, f"{base}/tables")[tm.KPIS].select(as_timestamp(as_of).alias("as_of"), "*")
 
 
 def publish_and_ingest(spark: SparkSession, root: str, taken_at=INGEST_TIME) -> DataFrame:

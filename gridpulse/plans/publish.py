@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import publish as pb
-from gridpulse.schemas import READING_COLUMNS
 from gridpulse.session import run_dir
 from gridpulse.sources import Dataset, scan_devices, scan_readings, scan_samples, sinks
 from gridpulse.sources.topic import publish_file_topic
@@ -93,4 +92,4 @@ def cluster_readings(spark: SparkSession, root: str, target: str | None = None)
     omitted) partitioned by UTC date and ordered by hour and device, and return it."""
     target = target or run_dir(spark, "clustered-readings")
     sinks.cluster_readings(_readings(spark, root), target)
-    return sinks.read_reading_table(spark, target).select(*READING_COLUMNS)
+    return scan_readings(spark, target)

@@ -1,177 +1,232 @@
 """Tables kept current by streams and merges, and the dashboard refresh that reads them.
 
-* ``start_latest_state`` keeps one state row per device with ``max_by`` over the
-  (event_ts, id) order, and after each micro-batch adds the changed devices to a latest-state table.
+* ``start_latest_state`` adds to a latest-state table, after each micro-batch, the newest reading of every device in it.
 * ``start_minute_rollup`` adds each micro-batch's sums and counts per minute and building to a stored rollup.
-  It holds no state between batches, so a reading of any age still revises its minute.
 * ``start_refresh`` takes new readings on a fixed period and stores every dashboard output at the tick's
   instant.  It reads the latest state and the readings of the horizon that it keeps, never all history.
 
-A kept table has one ``batch=<n>`` folder per micro-batch, overwritten when the batch is retried, and
-readers fold the folders' rows: the newest row per device, or the sum per minute.  A batch writes only what it changes.
-Every few batches the folded table up to then is stored beside them, and readers start from there once a marker
-names it.  Batch numbers go on from those in the table when a stream starts on a new checkpoint.
+No stream holds state between batches, so a reading of any age still counts.  A kept table consists of parts (see
+``gridpulse.sources.commits``): a batch writes only what it changes, readers fold the parts, and every few batches
+they are folded into one.  One commit covers all tables of a stream, the outputs of a refresh included.
+
+Each reading counts once, also when a stream starts again on a new checkpoint: the files that were taken are listed beside
+the tables, and a run leaves out those that earlier runs took.  Only one stream may feed a folder at a time.
 """
 
 from __future__ import annotations
 
 import time
-from typing import Callable
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridpulse.functions import as_timestamp
 from gridpulse.operators import merge as mg
 from gridpulse.operators import telemetry as tm
-from gridpulse.schemas import LATEST_COLUMNS
+from gridpulse.operators.joins import broadcast_if_small
+from gridpulse.schemas import LATEST_COLUMNS, READINGS
+from gridpulse.session import checkpointed
+from gridpulse.sources.commits import Change, CommitLog, read_parts
 from gridpulse.streaming.ingest import kept_with
 
-BATCH = "batch"
-# Parquet readers skip folders starting with "_": markers of folded tables, and those tables.
-COMPACTED, FOLDED = "_compacted", "_folded"
+# The tables of a folder: kept results, and the files whose readings they hold.
+LATEST, ROLLUP, RECENT, TAKEN = "latest", "rollup", "recent", "taken"
 DEFAULT_REFRESH = "2 seconds"
-# Every this many micro-batches, the folded table is stored.
-DEFAULT_COMPACT_EVERY = 20
+# A kept table with this many parts is folded into one.
+DEFAULT_FOLD_EVERY = 20
 # What the rollup of the dashboard's horizon reads.
 RECENT_COLUMNS = ["event_ts", "building", "temperature_c", "humidity_pct", "latency_ms"]
+FILE = "_source_file"
+
+LATEST_ROWS = T.StructType([READINGS[c] for c in [*LATEST_COLUMNS, "id"]])
+RECENT_ROWS = T.StructType([READINGS[c] for c in RECENT_COLUMNS])
+TAKEN_ROWS = T.StructType([T.StructField("run", T.StringType()), T.StructField(FILE, T.StringType())])
 
 Fold = Callable[[DataFrame], DataFrame]
 
 
-def compacted_base(spark: SparkSession, path: str, before: int | None = None) -> int:
-    """The newest batch (older than ``before``) up to which a folded table is stored; 0 if there is none."""
-    try:
-        marks = spark.read.parquet(f"{path}/{COMPACTED}")
-        row = (marks if before is None else marks.filter(F.col(BATCH) < before)).agg(F.max(BATCH)).first()
-    except AnalysisException:
-        return 0
-    return int(row[0]) if row and row[0] is not None else 0
+def newest_rows(readings: DataFrame) -> DataFrame:
+    """Per device the whole row, with its id, that has the greatest (event_ts, id)."""
+    row = F.struct(*LATEST_COLUMNS, "id")
+    return readings.groupBy("device_id").agg(F.max_by(row, F.struct("event_ts", "id")).alias("r")).select("r.*")
 
 
-def next_batch(spark: SparkSession, path: str) -> int:
-    """The number behind the last batch of a table; 0 for a table without any."""
-    try:
-        last = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
-    except AnalysisException:
-        return 0
-    return 0 if last is None else int(last) + 1
+def in_parallel(spark: SparkSession, jobs: list[Callable[[], None]]) -> None:
+    """Run small Spark jobs side by side, so that one's planning doesn't wait for another's tasks."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            done.result()
 
 
-def folded(spark: SparkSession, path: str, fold: Fold, before: int | None = None) -> DataFrame:
-    """The table at ``path`` as its batches (those older than ``before``) leave it."""
-    base = compacted_base(spark, path, before)
-    rows = spark.read.parquet(path).filter(F.col(BATCH) >= base)
-    rows = (rows if before is None else rows.filter(F.col(BATCH) < before)).drop(BATCH)
-    return fold(rows.unionByName(spark.read.parquet(f"{path}/{FOLDED}/{base}")) if base else rows)
+# ---------------------------------------------------------------- kept tables
 
 
-def write_by_batch(path: str, fold: Fold, first: int = 0,
-                   compact_every: int | None = DEFAULT_COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
-    """The micro-batch writer of a table kept as one folder per batch, numbered from ``first``.
+def add_rows(change: Change, table: str, rows: DataFrame, fold: Fold, fold_every: int | None = DEFAULT_FOLD_EVERY) -> None:
+    """Add rows to a kept table; once it has ``fold_every`` parts, they become one together with the new rows."""
+    parts = change.parts.get(table, [])
+    if fold_every and len(parts) >= fold_every:
+        change.write(table, fold(change.read(table, rows.schema).select(*rows.columns).unionByName(rows)), parts)
+    else:
+        change.write(table, rows)
 
-    A folded table holds the batches *before* its number and counts only once its marker is written, so readers
-    and retries never take a row twice.
-    """
-    def write(changed: DataFrame, batch_id: int) -> None:
-        number, spark = first + batch_id, changed.sparkSession
-        changed.write.mode("overwrite").parquet(f"{path}/{BATCH}={number}")
-        if compact_every and number and number % compact_every == 0:
-            folded(spark, path, fold, number).write.mode("overwrite").parquet(f"{path}/{FOLDED}/{number}")
-            spark.createDataFrame([(number,)], f"{BATCH} long").write.mode("append").parquet(f"{path}/{COMPACTED}")
-    return write
-
-
-def _start(changes: DataFrame, mode: str, table: str, checkpoint: str, fold: Fold, available_now: bool,
-           compact_every: int | None, each: Fold | None = None) -> StreamingQuery:
-    spark = changes.sparkSession
-    first = int(kept_with(spark, checkpoint, "first_batch", lambda: str(next_batch(spark, table))))
-    write = write_by_batch(table, fold, first, compact_every)
-    writer = (changes.writeStream.outputMode(mode)
-              .foreachBatch(lambda rows, number: write(each(rows) if each else rows, number))
-              .option("checkpointLocation", f"{checkpoint}/stream"))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
+def read_kept(spark: SparkSession, path: str, table: str, schema: T.StructType, fold: Fold) -> DataFrame:
+    """A kept table as its newest commit leaves it."""
+    parts = CommitLog(spark, path).newest()[1]["parts"].get(table, [])
+    return fold(read_parts(spark, path, [(table, p) for p in parts], schema).select(*schema.names))
 
-def newest_rows(readings: DataFrame) -> DataFrame:
-    """Per device the whole row, with its id, that has the greatest (event_ts, id)."""
-    row = F.struct(*LATEST_COLUMNS, "id")
-    return readings.groupBy("device_id").agg(F.max_by(row, F.struct("event_ts", "id")).alias("r")).select("r.*")
 
+class Feed:
+    """One run of a stream into a folder of kept tables."""
+
+    def __init__(self, spark: SparkSession, path: str, checkpoint: str, fold_every: int | None):
+        self.log, self.fold_every = CommitLog(spark, path), fold_every
+        self.run = kept_with(spark, checkpoint, "run", lambda: uuid.uuid4().hex[:12])
+        parts = self.log.newest()[1]["parts"].get(TAKEN, [])
+        taken = read_parts(spark, path, [(TAKEN, p) for p in parts], TAKEN_ROWS).filter(F.col("run") != self.run)
+        self.taken = broadcast_if_small(checkpointed(taken.select(FILE).distinct())) if parts else None
 
-def start_latest_state(readings: DataFrame, table: str, checkpoint: str, available_now: bool = False,
-                       compact_every: int | None = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
-    """Keep the latest-state table at ``table`` current from a stream of stored readings."""
-    return _start(newest_rows(readings), "update", table, checkpoint, newest_rows, available_now, compact_every)
+    def new_rows(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch whose files no earlier run took."""
+        return batch if self.taken is None else batch.join(self.taken, FILE, "left_anti")
 
+    def begin(self, number: int) -> Change | None:
+        return self.log.begin(self.run, number)
 
-def read_latest_state(spark: SparkSession, table: str) -> DataFrame:
-    return folded(spark, table, newest_rows).select(*LATEST_COLUMNS)
+    def take(self, change: Change, files: list[str]) -> None:
+        """List the files of a batch as taken."""
+        if files:
+            rows = self.log.spark.createDataFrame([(self.run, f) for f in files], TAKEN_ROWS).coalesce(1)
+            add_rows(change, TAKEN, rows, lambda all_rows: all_rows.coalesce(1), self.fold_every)
 
 
-def start_minute_rollup(readings: DataFrame, table: str, checkpoint: str, available_now: bool = False,
-                        compact_every: int | None = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
-    """Keep the stored rollup at ``table`` current; each batch adds the sums of its own readings."""
-    return _start(readings, "append", table, checkpoint, mg.combine_parts, available_now, compact_every, mg.rollup_parts)
+def with_source_file(readings: DataFrame) -> DataFrame:
+    """Adds the file that a row was read from; NULL if the source has no files."""
+    try:
+        return readings.withColumn(FILE, F.col("_metadata.file_path"))
+    except AnalysisException:
+        return readings.withColumn(FILE, F.lit(None).cast("string"))
+
+
+def _start(readings: DataFrame, path: str, table: str, checkpoint: str, part_of: Fold, fold: Fold, available_now: bool,
+           fold_every: int | None) -> StreamingQuery:
+    feed = Feed(readings.sparkSession, path, checkpoint, fold_every)
+
+    def write(batch: DataFrame, number: int) -> None:
+        change = feed.begin(number)
+        if change is None:
+            return
+        add_rows(change, table, part_of(feed.new_rows(batch)), fold, feed.fold_every)
+        feed.take(change, batch.agg(F.collect_set(FILE)).first()[0])
+        change.commit()
+
+    writer = with_source_file(readings).writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/stream")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_latest_state(readings: DataFrame, path: str, checkpoint: str, available_now: bool = False,
+                       fold_every: int | None = DEFAULT_FOLD_EVERY) -> StreamingQuery:
+    """Keep the latest state in the folder ``path`` current from a stream of stored readings."""
+    return _start(readings, path, LATEST, checkpoint, newest_rows, newest_rows, available_now, fold_every)
 
 
-def read_minute_rollup(spark: SparkSession, table: str) -> DataFrame:
-    return mg.rollup_from_parts(folded(spark, table, mg.combine_parts))
+def read_latest_state(spark: SparkSession, path: str) -> DataFrame:
+    return read_kept(spark, path, LATEST, LATEST_ROWS, newest_rows).select(*LATEST_COLUMNS)
+
+
+def start_minute_rollup(readings: DataFrame, path: str, checkpoint: str, available_now: bool = False,
+                        fold_every: int | None = DEFAULT_FOLD_EVERY) -> StreamingQuery:
+    """Keep the stored rollup in the folder ``path`` current; each batch adds the sums of its own readings."""
+    return _start(readings, path, ROLLUP, checkpoint, mg.rollup_parts, mg.combine_parts, available_now, fold_every)
+
+
+def read_minute_rollup(spark: SparkSession, path: str) -> DataFrame:
+    return mg.rollup_from_parts(read_kept(spark, path, ROLLUP, mg.PARTS, mg.combine_parts))
 
 
 # ---------------------------------------------------------------- the periodic refresh
 
 
-def store_outputs(latest: DataFrame, buckets: DataFrame, output: str) -> None:
-    """Compute the two shared results once and store every dashboard output as ``output/<name>``."""
+def store_outputs(latest: DataFrame, buckets: DataFrame, store: Callable[[str, DataFrame], None],
+                  names: list[str] = tm.OUTPUTS) -> None:
+    """Compute the two shared results once, and hand every dashboard output by name to ``store``."""
     latest, buckets = latest.persist(), buckets.persist()
     try:
-        for name, rows in tm.dashboard_outputs(latest, buckets).items():
-            rows.write.mode("overwrite").parquet(f"{output}/{name}")
+        in_parallel(latest.sparkSession, [latest.count, buckets.count])
+        in_parallel(latest.sparkSession, [lambda name=name: store(name, tm.dashboard_output(name, latest, buckets)) for name in names])
     finally:
         latest.unpersist()
         buckets.unpersist()
 
 
-def refresh_at(spark: SparkSession, tables: str, as_of, output: str,
-               limit_rows: int | None = tm.DEFAULT_LIMIT_ROWS) -> None:
-    """Store the outputs of one instant from the tables that ``start_refresh`` keeps."""
-    recent = tm.recent_readings(folded(spark, f"{tables}/recent", lambda rows: rows), as_of)
-    store_outputs(read_latest_state(spark, f"{tables}/latest"), tm.limit_rollup(tm.minute_rollup(recent), limit_rows),
-                  output)
+def _refresh(change: Change, as_of, limit_rows: int | None, names: list[str] = tm.OUTPUTS) -> None:
+    """Replace outputs by those of one instant, from the tables as ``change`` leaves them."""
+    recent = tm.recent_readings(change.read(RECENT, RECENT_ROWS), as_of)
+    latest = newest_rows(change.read(LATEST, LATEST_ROWS)).select(*LATEST_COLUMNS)
+    before = {name: list(change.parts.get(name, [])) for name in names}
+    store_outputs(latest, tm.limit_rollup(tm.minute_rollup(recent), limit_rows),
+                  lambda name, rows: change.write(name, rows, before[name]), names)
+
+
+def refresh_at(spark: SparkSession, path: str, as_of, limit_rows: int | None = tm.DEFAULT_LIMIT_ROWS) -> None:
+    """Store the outputs of one instant from the tables that ``start_refresh`` keeps in the folder ``path``."""
+    change = CommitLog(spark, path).begin()
+    _refresh(change, as_of, limit_rows)
+    change.commit()
+
+
+def read_outputs(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Every dashboard output by name, all of the same instant."""
+    parts = CommitLog(spark, path).newest()[1]["parts"]
+    return {name: spark.read.parquet(*[f"{path}/{name}/part={p}" for p in parts[name]]) for name in tm.OUTPUTS if name in parts}
 
 
-def start_refresh(readings: DataFrame, tables: str, output: str, checkpoint: str, period: str = DEFAULT_REFRESH,
-                  earliest=None, limit_rows: int | None = tm.DEFAULT_LIMIT_ROWS) -> StreamingQuery:
+def start_refresh(readings: DataFrame, path: str, checkpoint: str, period: str = DEFAULT_REFRESH,
+                  earliest=None, limit_rows: int | None = tm.DEFAULT_LIMIT_ROWS,
+                  fold_every: int | None = DEFAULT_FOLD_EVERY) -> StreamingQuery:
     """Every ``period``, take the readings that arrived and store the outputs at the tick's instant.
 
     The clock is part of the stream, so ticks go on when no reading arrives, and one micro-batch fixes both the rows
-    and the instant.  ``tables`` keeps the latest state and the readings of the horizon.  Older readings leave it,
-    unless a refresh at the instant ``earliest`` is still to come.
+    and the instant.  The folder ``path`` holds the latest state, the readings of the horizon, and the outputs; one commit changes
+    them together, and ``read_outputs`` reads them.  Older readings leave the horizon, unless a refresh at the instant
+    ``earliest`` is still to come.  Without new readings, only what depends on the instant is stored anew.
     """
     spark, columns = readings.sparkSession, [*LATEST_COLUMNS, "id"]
     clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
     ticks = clock.select(*[F.lit(None).cast(readings.schema[c].dataType).alias(c) for c in columns],
-                         F.col("timestamp").alias("tick"))
-    first = int(kept_with(spark, checkpoint, "first_batch", lambda: str(next_batch(spark, f"{tables}/latest"))))
+                         F.lit(None).cast("string").alias(FILE), F.col("timestamp").alias("tick"))
+    feed = Feed(spark, path, checkpoint, fold_every)
 
     def on_tick(batch: DataFrame, number: int) -> None:
+        change = feed.begin(number)
+        if change is None:
+            return
         batch = batch.persist()
         try:
-            tick = batch.agg(F.max(F.unix_micros("tick"))).first()[0]
+            tick, files, arrived = batch.agg(F.max(F.unix_micros("tick")), F.collect_set(FILE), F.count_if(F.col("tick").isNull())).first()
             as_of = F.current_timestamp() if tick is None else F.timestamp_micros(F.lit(tick))
             oldest = as_of if earliest is None else F.least(as_of, as_timestamp(earliest))
-            arrived = batch.filter(F.col("tick").isNull())
-            write_by_batch(f"{tables}/latest", newest_rows, first)(newest_rows(arrived), number)
-            write_by_batch(f"{tables}/recent", lambda rows: tm.recent_readings(rows, oldest), first)(
-                tm.recent_readings(arrived.select(*RECENT_COLUMNS), oldest), number)
-            refresh_at(spark, tables, as_of, output, limit_rows)
+            if arrived:
+                rows = feed.new_rows(batch.filter(F.col("tick").isNull()))
+                recent = lambda rows: tm.recent_readings(rows, oldest)
+                in_parallel(spark, [
+                    lambda: add_rows(change, LATEST, newest_rows(rows), newest_rows, fold_every),
+                    lambda: add_rows(change, RECENT, recent(rows.select(*RECENT_COLUMNS)), recent, fold_every),
+                    lambda: feed.take(change, files)])
+            stored = all(name in change.parts for name in tm.OUTPUTS)
+            _refresh(change, as_of, limit_rows, tm.HORIZON_OUTPUTS if stored and not arrived else tm.OUTPUTS)
+            change.commit()
         finally:
             batch.unpersist()
 
-    stream = readings.select(*columns, F.lit(None).cast("timestamp").alias("tick")).unionByName(ticks)
+    stream = with_source_file(readings).select(*columns, FILE, F.lit(None).cast("timestamp").alias("tick")).unionByName(ticks)
     return (stream.writeStream.trigger(processingTime=period).foreachBatch(on_tick)
             .option("checkpointLocation", f"{checkpoint}/stream").start())
 

@@ -6,6 +6,7 @@ computed another way (window ranking, plain aggregates or DuckDB SQL).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 import uuid
@@ -13,13 +14,16 @@ import uuid
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridpulse.operators import ingest as ig
 from gridpulse.operators import telemetry as tm
 from gridpulse.plans import dashboard as db
 from gridpulse.plans import ingest as plan
-from gridpulse.schemas import LATEST_COLUMNS, READING_COLUMNS
+from gridpulse.schemas import LATEST_COLUMNS, READING_COLUMNS, READINGS
 from gridpulse.sources import Dataset, scan_messages, scan_readings, sinks
+from gridpulse.sources.commits import CommitLog
+from gridpulse.sources.reading_table import MERGE_AT, ReadingTable, table_files
 from gridpulse.sources.topic import (
     kafka_read_options, kafka_write_options, publish_file_topic, read_file_topic, write_file_topic,
 )
@@ -69,8 +73,8 @@ def test_resume_equals_one_run_and_quarantines_once(spark, scratch):
     assert compare(quarantined.toArrow(), expected.toArrow()) is None
 
 
-@pytest.mark.parametrize("compact_every", [None, 2])
-def test_latest_state_stream_over_shuffled_batches(spark, scratch, compact_every):
+@pytest.mark.parametrize("fold_every", [None, 2])
+def test_latest_state_stream_over_shuffled_batches(spark, scratch, fold_every):
     root = data_dir("sf0.01")
     shuffled = f"{scratch}/shuffled-{uuid.uuid4().hex[:8]}"
     scan_readings(spark, Dataset(root).path("readings")).orderBy(F.rand(7)).repartition(6).write.parquet(shuffled)
@@ -78,10 +82,11 @@ def test_latest_state_stream_over_shuffled_batches(spark, scratch, compact_every
     stream = spark.readStream.schema(scan_readings(spark, shuffled).schema).option("maxFilesPerTrigger", 1) \
         .parquet(shuffled)
     query = st.start_latest_state(stream, f"{base}/table", f"{base}/ckpt", available_now=True,
-                                  compact_every=compact_every)
+                                  fold_every=fold_every)
     query.awaitTermination()
     assert len(query.recentProgress) >= 6
-    assert st.compacted_base(spark, f"{base}/table") == (0 if compact_every is None else 4)
+    parts = CommitLog(spark, f"{base}/table").newest()[1]["parts"][st.LATEST]
+    assert len(parts) == 6 if fold_every is None else len(parts) <= 2
     got = st.read_latest_state(spark, f"{base}/table")
     expected = duck_over(root).sql(db.LATEST_PER_DEVICE_SQL).to_arrow_table()
     assert compare(got.toArrow(), expected) is None
@@ -107,9 +112,9 @@ def test_minute_rollup_stream_compacts_and_equals_history(spark, scratch):
                                & (F.col("event_ts") < F.lit(hi).cast("timestamp")))
         part.coalesce(1).write.mode("append").parquet(f"{base}/in")
     stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
-    query = st.start_minute_rollup(stream, f"{base}/table", f"{base}/ckpt", available_now=True, compact_every=2)
+    query = st.start_minute_rollup(stream, f"{base}/table", f"{base}/ckpt", available_now=True, fold_every=2)
     query.awaitTermination()
-    assert st.compacted_base(spark, f"{base}/table") >= 2
+    assert len(CommitLog(spark, f"{base}/table").newest()[1]["parts"][st.ROLLUP]) <= 2
     got = st.read_minute_rollup(spark, f"{base}/table")
     expected = duck_over(root).sql(db.MINUTE_ROLLUP_HISTORY_SQL).to_arrow_table()
     assert compare(got.toArrow(), expected) is None
@@ -153,22 +158,67 @@ def test_late_arrivals_agree_with_merge(spark):
     assert winners.groupBy("device_id").count().filter("count > 1").count() == 0
 
 
+def _refreshed(spark, base, source, checkpoint, earliest=None):
+    """Run the refresh over a folder of readings until it has read them all."""
+    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(source)
+    query = st.start_refresh(stream, f"{base}/tables", f"{base}/{checkpoint}", period="1 second", earliest=earliest)
+    st.stop_when_read(query)
+    return query
+
+
 def test_refresh_ticks_on_and_drops_readings_behind_the_horizon(spark, scratch):
     root, base = data_dir("sf0.001"), f"{scratch}/refresh-{uuid.uuid4().hex[:8]}"
     readings = scan_readings(spark, Dataset(root).path("readings"))
     readings.repartition(3).write.parquet(f"{base}/in")
-    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
-    query = st.start_refresh(stream, f"{base}/tables", f"{base}/live", f"{base}/ckpt", period="1 second")
-    st.stop_when_read(query)
+    query = _refreshed(spark, base, f"{base}/in", "ckpt")
     assert len(query.recentProgress) > 3                 # three files, and a tick without a new one
-    assert spark.read.parquet(f"{base}/tables/recent").count() == 0
-    st.refresh_at(spark, f"{base}/tables", F.current_timestamp(), f"{base}/out")
-    kpis = spark.read.parquet(f"{base}/out/kpis").first()
-    latest = tm.latest_per_device(readings)
+    assert spark.read.parquet(f"{base}/tables/{st.RECENT}").count() == 0
+    st.refresh_at(spark, f"{base}/tables", F.current_timestamp())
+    outputs = st.read_outputs(spark, f"{base}/tables")
+    kpis, latest = outputs["kpis"].first(), tm.latest_per_device(readings)
     assert kpis["online_cnt"] == tm.online_count(latest).first()[0] and kpis["events_30m"] == kpis["avg_latency"] == 0
-    assert compare(spark.read.parquet(f"{base}/out/devices").toArrow(), latest.toArrow()) is None
-    statuses = spark.read.parquet(f"{base}/out/statuses")
-    assert compare(statuses.toArrow(), tm.status_distribution(latest).toArrow()) is None
+    assert compare(outputs["devices"].toArrow(), latest.toArrow()) is None
+    assert compare(outputs["statuses"].toArrow(), tm.status_distribution(latest).toArrow()) is None
+
+
+def test_a_new_checkpoint_counts_no_reading_again(spark, scratch):
+    base = f"{scratch}/again-{uuid.uuid4().hex[:8]}"
+    readings = scan_readings(spark, Dataset(data_dir("sf0.01")).path("readings"))
+    early, late = (readings.filter(f"id % 3 {test} 0").repartition(2) for test in ("<>", "="))
+    early.write.parquet(f"{base}/in")
+    for run in ("first", "second", "third"):
+        stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
+        st.start_minute_rollup(stream, f"{base}/rollup", f"{base}/rollup-{run}", True, fold_every=2).awaitTermination()
+        _refreshed(spark, base, f"{base}/in", run, db.SNAPSHOT_AS_OF)
+        st.refresh_at(spark, f"{base}/tables", db.SNAPSHOT_AS_OF)
+        stored = early if run == "first" else readings
+        assert compare(st.read_minute_rollup(spark, f"{base}/rollup").toArrow(), tm.minute_rollup(stored).toArrow()) is None
+        want = tm.recent_readings(stored, db.SNAPSHOT_AS_OF).count()
+        assert st.read_outputs(spark, f"{base}/tables")["kpis"].first()["events_30m"] == want > 0
+        if run == "first":
+            late.write.mode("append").parquet(f"{base}/in")
+
+
+def test_a_reader_sees_the_outputs_of_one_instant(spark, scratch):
+    path = f"{scratch}/instant-{uuid.uuid4().hex[:8]}"
+    readings = scan_readings(spark, Dataset(data_dir("sf0.001")).path("readings"))
+
+    def tick(change, rows):
+        st.add_rows(change, st.LATEST, st.newest_rows(rows), st.newest_rows)
+        st.add_rows(change, st.RECENT, rows.select(*st.RECENT_COLUMNS), lambda r: r)
+        st._refresh(change, db.SNAPSHOT_AS_OF, None)
+
+    change = CommitLog(spark, path).begin()
+    tick(change, readings.filter("id % 2 = 0"))
+    change.commit()
+    before = {name: rows.count() for name, rows in st.read_outputs(spark, path).items()}
+    change = CommitLog(spark, path).begin()
+    tick(change, readings.filter("id % 2 = 1"))
+    assert {name: rows.count() for name, rows in st.read_outputs(spark, path).items()} == before
+    change.commit()
+    after = st.read_outputs(spark, path)
+    assert after["devices"].count() == readings.select("device_id").distinct().count() > before["devices"]
+    assert after["kpis"].first()["events_30m"] == tm.recent_readings(readings, db.SNAPSHOT_AS_OF).count()
 
 
 def test_published_samples_are_stored_as_readings(spark):
@@ -186,13 +236,16 @@ def test_published_samples_are_stored_as_readings(spark):
 def test_a_merge_leaves_stored_files_alone(spark, scratch):
     table = f"{scratch}/merge-{uuid.uuid4().hex[:8]}"
     readings = scan_readings(spark, Dataset(data_dir("sf0.001")).path("readings"))
-    add = st.write_by_batch(table, st.newest_rows)
-    add(st.newest_rows(readings), 0)
-    before = {f: os.stat(f"{table}/batch=0/{f}").st_mtime_ns for f in os.listdir(f"{table}/batch=0")}
     newer = readings.limit(1).withColumn("event_ts", F.col("event_ts") + F.expr("INTERVAL 99 DAYS"))
-    add(st.newest_rows(newer), 1)
-    assert before == {f: os.stat(f"{table}/batch=0/{f}").st_mtime_ns for f in os.listdir(f"{table}/batch=0")}
-    assert spark.read.parquet(f"{table}/batch=1").count() == 1
+    log, kept = CommitLog(spark, table), {}
+    for rows in (readings, newer):
+        change = log.begin()
+        st.add_rows(change, st.LATEST, st.newest_rows(rows), st.newest_rows)
+        change.commit()
+        files = {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(f"{table}/{st.LATEST}") for f in names}
+        assert kept.items() <= files.items()
+        kept = files
+    assert spark.read.parquet(f"{table}/{st.LATEST}/part={change.parts[st.LATEST][-1]}").count() == 1
     expected = tm.latest_per_device(readings.unionByName(newer))
     assert compare(st.read_latest_state(spark, table).toArrow(), expected.toArrow()) is None
 
@@ -247,22 +300,45 @@ def test_rollup_stream_counts_readings_of_any_age(spark, scratch):
     assert compare(st.read_minute_rollup(spark, f"{base}/table").toArrow(), expected) is None
 
 
-def test_retried_compaction_and_new_checkpoint_lose_no_device(spark, scratch):
-    base = f"{scratch}/retry-{uuid.uuid4().hex[:8]}"
-    template = scan_readings(spark, Dataset(data_dir("sf0.001")).path("readings")).limit(1)
-
-    def row(device: str, number: int):
-        at = F.timestamp_seconds(F.lit(1_718_000_000 + number))
-        return st.newest_rows(template.withColumn("device_id", F.lit(device)).withColumn("id", F.lit(number).cast("long"))
-                              .withColumn("event_ts", at).withColumn("floor", F.lit(number)))
-
-    write = st.write_by_batch(f"{base}/table", st.newest_rows, compact_every=2)
-    for number, device in enumerate("abc"):
-        write(row(device, number), number)
-    write(row("c", 2), 2)
-    # A stream on a new checkpoint goes on behind the stored batches; its older rows displace nothing.
-    again = st.write_by_batch(f"{base}/table", st.newest_rows, st.next_batch(spark, f"{base}/table"), compact_every=2)
-    again(row("a", 9), 0)
-    again(row("b", -5), 1)
-    got = {r["device_id"]: r["floor"] for r in st.read_latest_state(spark, f"{base}/table").collect()}
-    assert got == {"a": 9, "b": 1, "c": 2}
+def test_folded_parts_go_and_a_repeated_batch_adds_nothing(spark, scratch):
+    path = f"{scratch}/fold-{uuid.uuid4().hex[:8]}"
+    log, rows = CommitLog(spark, path, grace=0), spark.createDataFrame([(1, "A", 1)], "minute int, building string, events int")
+    add = lambda table: table.groupBy("minute", "building").agg(F.sum("events").cast("int").alias("events"))
+    for number in (0, 1, 2, 3, 3, 4, 5, 2):
+        change = log.begin("run", number)
+        if change:
+            st.add_rows(change, "t", rows, add, fold_every=3)
+            change.commit()
+    assert st.read_kept(spark, path, "t", rows.schema, add).first()["events"] == 6
+    assert len(os.listdir(f"{path}/t")) <= 3 and len([f for f in os.listdir(f"{path}/_commits") if f.isdigit()]) == 1
+
+
+def test_two_writers_lose_no_part(spark, scratch):
+    path = f"{scratch}/race-{uuid.uuid4().hex[:8]}"
+    one, two = CommitLog(spark, path), CommitLog(spark, path)
+    first, second = one.begin(), two.begin()
+    first.write("t", spark.range(5))
+    second.write("t", spark.range(7))
+    assert first.commit() and second.commit()
+    merges = [log.begin() for log in (one, two)]
+    for merge in merges:
+        merge.write("t", merge.read("t", T.StructType([T.StructField("id", T.LongType())])).select("id"), list(merge.parts["t"]))
+    assert [merge.commit() for merge in merges] == [True, False]
+    assert one.begin().read("t", T.StructType([T.StructField("id", T.LongType())])).count() == 12
+
+
+def test_many_small_appends_leave_few_files(spark, scratch):
+    path = f"{scratch}/small-{uuid.uuid4().hex[:8]}"
+    readings = scan_readings(spark, Dataset(data_dir("odd")).path("readings")).orderBy("id").limit(300)
+    rows, table = readings.collect(), ReadingTable(spark, path, grace=0)
+    table.create()
+    for start in range(0, 300, 10):
+        table.append(spark.createDataFrame(rows[start:start + 10], READINGS))
+        assert table.read().count() == start + 10
+    stored = table.read().select(*READING_COLUMNS)
+    assert stored.select("id").distinct().count() == 300
+    assert table_files(table.read()).agg(F.max("files")).first()[0] < 3 * MERGE_AT
+    table.compact()
+    assert table_files(table.read()).agg(F.max("files"), F.sum("readings")).first()[:] == (1, 300)
+    table.compact()                                                       # nothing is left to do
+    assert table.read(dt.date(2024, 6, 13)).count() == readings.filter("event_ts >= '2024-06-13'").count()
