@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 _MINUTE_US = 60 * 1_000_000
 _HOUR_US = 60 * _MINUTE_US
 _DAY_US = 24 * _HOUR_US
-_INSTANT = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2}(:?\d{2})?)?)?\s*$"
+_OFFSET = r"\s*(Z|[+-]\d{2}(:?\d{2}(:?\d{2})?)?)?\s*$"
+_INSTANT = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?" + _OFFSET
+# The basic form has no separators; Spark reads only the extended one.
+_BASIC_INSTANT = r"^\s*\d{8}T\d{4}(\d{2}([.,]\d+)?)?" + _OFFSET
+_NO_SECONDS = r"([T ]\d{2}:\d{2}):?(?![:\d])"
+_BASIC_PARTS = r"^\s*(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(?:(\d{2}))?"
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -72,8 +77,11 @@ def format_iso(ts: Column) -> Column:
 
 
 def parse_iso(text: Column) -> Column:
-    """ISO-8601 date and time (any offset, fraction optional) to an instant; NULL if it does not parse.
+    """ISO-8601 date and time (basic or extended form, any offset, fraction optional) to an instant; NULL if it does not parse.
 
     A time or a date alone is no instant, so neither is completed from the current day.
     """
-    return F.when(text.rlike(_INSTANT), text).try_cast("timestamp")
+    extended = F.regexp_replace(text, _BASIC_PARTS, "$1-$2-$3T$4:$5:$6")
+    form = F.when(text.rlike(_INSTANT), text).when(text.rlike(_BASIC_INSTANT), extended)
+    form = F.regexp_replace(form, _NO_SECONDS, "$1:00")                          # Spark wants them
+    return F.translate(form, ",", ".").try_cast("timestamp")

@@ -59,8 +59,12 @@ def coerce_types(spark: SparkSession, root: str) -> DataFrame:
     return ig.coerce_types(_messages(spark, root))
 
 
-def split_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return ig.split_rejects(_messages(spark, root))
+def split_rejects(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write every refused record to the quarantine table at ``target`` (a new folder under the shared folder when omitted)
+    and return that table."""
+    target = target or run_dir(spark, "quarantine")
+    ig.split_rejects(_messages(spark, root)).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:

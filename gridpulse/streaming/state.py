@@ -231,15 +231,20 @@ def start_refresh(readings: DataFrame, path: str, checkpoint: str, period: str =
             .option("checkpointLocation", f"{checkpoint}/stream").start())
 
 
-def stop_when_read(query: StreamingQuery, poll_seconds: float = 0.2) -> None:
-    """Stop ``query`` once a batch has found no new file in its file sources."""
+def stop_when_read(query: StreamingQuery, poll_seconds: float = 0.2, patience: float = 60.0) -> None:
+    """Stop ``query`` once a batch has found no new file in its file sources.
+
+    The stop waits up to ``patience`` seconds for a moment between two batches, so that it interrupts none.
+    """
     while query.isActive:
         progress = query.lastProgress
         files = [s for s in progress["sources"] if "FileStream" in s["description"]] if progress else []
         if files and all(s["startOffset"] == s["endOffset"] for s in files):
             break
         time.sleep(poll_seconds)
-    failure = query.exception()
+    failure, deadline = query.exception(), time.monotonic() + patience
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.02)
     query.stop()
     if failure:
         raise failure

@@ -353,3 +353,20 @@ def test_ids_hold_any_partition_and_refuse_what_does_not_fit(spark):
     with pytest.raises(Exception, match="does not fit"):
         spark.createDataFrame([(1 << 20, 0)], "partition int, offset long").select(
             ig.row_id(F.col("partition"), F.col("offset"))).collect()
+
+
+def test_payloads_are_read_as_strict_json(spark):
+    # Payloads are made up for the test: sound ones first, then broken ones.
+    base = '"event_ts": "%s", "device_id": "%s", "building": "A", "floor": 1'
+    sound = ["{" + base % (ts, "d") + "}" for ts in ("2024-06-15T01:00:00Z", "20240615T010000Z", "2024-06-15T01:00:00,0Z", "20240615T0300+0200",
+                                                     "2024-06-15T01:00Z", "2024-06-15T01:00:00.000000+00:00")]
+    sound += ["{" + base % ("20240615T010000Z", d) + ', "more": {"a": [1, {"b": "}"}]}} ' for d in ("d", "it's", "a\\tb", '\\"{')]
+    date = "2024-06-15T01:00:00Z"
+    broken = ["{" + base % (date, "a\tb") + "}", "{" + base % (date, "a\nb") + ', "x": "y"}', "{" + base % (date, "d") + "} {}",
+              "{" + base % (date, "d") + ', "x": {}} 1', "{" + base % (date, "d") + "}], [1", "{'a': 1, " + base % (date, "d") + "}",
+              "{" + base % (date, "d") + ', "x": "open}', "[{" + base % (date, "d") + "}]"]
+    rows = [(0, n, None, text.encode(), None) for n, text in enumerate([*sound, *broken])]
+    found = ig.classify(spark.createDataFrame(rows, TOPIC_RECORDS)).select("offset", "reject_reason").orderBy("offset").collect()
+    assert [r["reject_reason"] for r in found] == [None] * len(sound) + ["malformed"] * len(broken)
+    read = ig.coerce_types(spark.createDataFrame(rows[:len(sound)], TOPIC_RECORDS)).select(F.unix_seconds("event_ts")).distinct()
+    assert [r[0] for r in read.collect()] == [1718413200]
