@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,20 @@ from pyspark.sql import functions as F
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
 
 
+# How a byte-level vocabulary splits text into words, but for runs of white space.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+
+
+@cache
+def load_ranks(folder: str, name: str = "byte_bpe_50k"):
+    """The vocabulary ``<name>.tiktoken`` as an encoding that splits by ``SPLIT``; a process loads it once, for all operators."""
+    import tiktoken
+
+    with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as f:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One stored table of a dataset folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")

@@ -36,8 +36,8 @@ KNOWN_WORDS = 1 << 18        # most frequent tokens whose counts travel with the
 PASSES = 2                   # Baum-Welch passes over all training documents
 START_DOCS, START_ROUNDS = 400, 15
 SEGMENT = 256                # tokens of a training segment
-BATCH_TOKENS = 1_000_000
-COMBINED_WORDS = 1_000_000   # distinct words a task counts before it hands them on
+BATCH_TOKENS = 250_000
+COMBINED_WORDS = 300_000     # distinct words a task counts before it hands them on
 HELD_OUT = 1                 # the fold of five that is not learned from
 END = b""                    # the end token; no word is empty
 
@@ -79,10 +79,20 @@ class Vocabulary:
         return found[0] if found else OWN_CLASSES + crc32(word) % HASHED_CLASSES
 
 
+def _least_count(words: DataFrame, most: int = KNOWN_WORDS) -> int:
+    """The least count that at most ``most`` tokens reach, found from how many tokens have each count."""
+    reached = 0
+    for c, n in words.groupBy("c").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("c")).toLocalIterator():
+        reached += n
+        if reached > most:
+            return c + 1
+    return 0
+
+
 def build_vocabulary(words: DataFrame) -> Vocabulary:
     """The vocabulary of a table of word counts."""
     total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("c")).first()
-    top = [(bytes(r["word"]), r["c"]) for r in words.orderBy(F.desc("c"), "word").limit(KNOWN_WORDS).collect()]
+    top = sorted(((bytes(r["word"]), r["c"]) for r in words.where(F.col("c") >= _least_count(words)).collect()), key=lambda x: (-x[1], x[0]))
     known = {w: (i if i < OWN_CLASSES else OWN_CLASSES + crc32(w) % HASHED_CLASSES, float(np.log10(c + 0.5)))
              for i, (w, c) in enumerate(top)}
     sizes = np.full(HASHED_CLASSES, 0.5)             # room for words never seen
@@ -214,7 +224,9 @@ def baum_welch_pass(texts: DataFrame, model: HiddenMarkov, vocabulary) -> Hidden
 
 def train_model(texts: DataFrame, vocabulary, passes: int = PASSES) -> HiddenMarkov:
     """A model started on a sample chosen by hash and refined on all rows of the binary column ``text``."""
-    sample = [r["text"] for r in texts.orderBy(F.xxhash64("text"), "text").limit(START_DOCS).collect()]
+    key = F.xxhash64("text").alias("key")
+    chosen = [r["key"] for r in texts.select(key).distinct().orderBy("key").limit(START_DOCS).collect()]
+    sample = [r["text"] for r in texts.where(key.isin(chosen)).groupBy(key).agg(F.min("text").alias("text")).orderBy("key").collect()]
     model = HiddenMarkov.at_random()
     if not sample:
         return model

@@ -13,7 +13,6 @@ The same partition always packs alike, so a retried task repeats its result.
 
 from __future__ import annotations
 
-import base64
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -24,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm.common import TOKENIZER_DIR, batches_of, read_table
+from gridpulse.llm.common import TOKENIZER_DIR, batches_of, load_ranks, read_table
 
 WINDOW = 2048
 END_TOKEN = 1
@@ -32,10 +31,10 @@ END_OF_TEXT = "<|endoftext|>"
 PIECE_COLUMNS = {"start": "bigint", "length": "bigint", "doc_tokens": "bigint", "sequence_id": "bigint",
                  "offset": "bigint", "ids": "binary"}
 
-# How the byte-level vocabulary splits text before merging.  Runs of white space need a look-ahead,
-# which is slow; texts without such runs split the same way without it.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
-SPLIT_RUNS = SPLIT.removesuffix(r"|\s+") + r"|\s+(?!\S)|\s+"
+# White space as vocabularies know it, and the places before the last of several such characters in front of a word:
+# that character belongs to the word, and those before it stand alone.
+SPACE = r"[^\S\x1c-\x1f]"
+RUN_ENDS = re.compile(rf"(?<={SPACE})(?={SPACE}(?!{SPACE}).)", re.DOTALL)
 
 
 @cache
@@ -43,27 +42,18 @@ def load_encoder(folder: str, name: str = "byte_bpe_50k") -> Callable[[str], np.
     """Text to token ids as the tokenizer file ``<name>.json`` gives them, without added tokens.
 
     Ordinary texts go through the same vocabulary stored as merge ranks, which is several times as fast.
-    A process loads each encoder once, and only when a text needs it.
     """
-    import tiktoken
     from tokenizers import Tokenizer
 
-    @cache
-    def ranked(pattern: str) -> tiktoken.Encoding:
-        with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as f:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-
     @cache
     def full() -> Tokenizer:
         return Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
 
-    space_run = re.compile(r"\s\s")
-
     def encode(text: str) -> np.ndarray:
         if END_OF_TEXT in text:
             return np.array(full().encode(text, add_special_tokens=False).ids, "<u4")
-        return np.array(ranked(SPLIT_RUNS if space_run.search(text) else SPLIT).encode_ordinary(text), "<u4")
+        ranked = load_ranks(folder, name).encode_ordinary
+        return np.array([i for part in RUN_ENDS.split(text) for i in ranked(part)], "<u4")
 
     return encode
 

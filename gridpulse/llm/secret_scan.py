@@ -12,17 +12,14 @@ Spans count code points and end exclusively.  A missing or empty text has no spa
 
 from __future__ import annotations
 
-import base64
-import os
 import re
 from bisect import bisect_right
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm.common import TOKENIZER_DIR, read_table
+from gridpulse.llm.common import TOKENIZER_DIR, load_ranks, read_table
 
 KINDS = ["assign", "access", "hex", "random"]
 MAX_CHARS_PER_TOKEN = 2.0
@@ -44,15 +41,10 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 _SPANS_DDL = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
-@cache
-def load_counter(folder: str, name: str = "byte_bpe_50k"):
-    """A function that counts the tokens of a short string; a process loads the vocabulary once."""
-    import tiktoken
-
-    with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    encoding = tiktoken.Encoding(name, pat_str=r"\p{L}+|\p{N}+|[^\p{L}\p{N}]+", mergeable_ranks=ranks, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text))
+def load_counter(folder: str):
+    """A function that counts the tokens of a short string without spaces."""
+    encode = load_ranks(folder).encode_ordinary
+    return lambda text: len(encode(text))
 
 
 def is_random(text: str, count_tokens, limit: float = MAX_CHARS_PER_TOKEN) -> bool:
