@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions import as_timestamp, minute_of, utc_date
+from gridpulse.operators.joins import broadcast_if_small
 from gridpulse.schemas import LATEST_COLUMNS, ROLLUP_COLUMNS
 
 DEFAULT_HORIZON_MINUTES = 30
@@ -34,7 +35,7 @@ def latest_rows(readings: DataFrame, order: list[str | Column], key: str = "devi
     return readings.groupBy(key).agg(winner).select("w.*")
 
 
-def latest_per_device(readings: DataFrame) -> DataFrame:
+def latest_per_device(readings: DataFrame, columns: list[str] = LATEST_COLUMNS) -> DataFrame:
     """Newest whole reading of every device over all history; ties go to the greatest id.
     NULLs in the chosen row are kept, never filled from older rows.
 
@@ -43,7 +44,15 @@ def latest_per_device(readings: DataFrame) -> DataFrame:
     """
     newest = readings.groupBy(F.col("device_id").alias("_device")).agg(F.max("event_ts").alias("_newest"))
     same = F.col("device_id").eqNullSafe(F.col("_device")) & F.col("event_ts").eqNullSafe(F.col("_newest"))
-    return latest_rows(readings.join(newest, same, "left_semi"), ["id"])
+    return latest_rows(readings.join(newest, same, "left_semi"), ["id"], columns=columns)
+
+
+def needed_by_dashboard(readings: DataFrame, as_of, minutes: int = DEFAULT_HORIZON_MINUTES) -> DataFrame:
+    """Adds ``needed``: whether a row lies in the horizon or is its device's latest one, so that the dashboard reads it."""
+    latest = latest_per_device(readings, ["device_id", "id"]).select(F.col("id").alias("_latest"))
+    recent = F.col("event_ts") > as_timestamp(as_of) - F.make_dt_interval(mins=F.lit(minutes))
+    return (readings.join(broadcast_if_small(latest), F.col("id") == F.col("_latest"), "left")
+            .select("*", (recent | F.col("_latest").isNotNull()).alias("needed")).drop("_latest"))
 
 
 def ordered_devices(latest: DataFrame) -> DataFrame:

@@ -342,3 +342,19 @@ def test_many_small_appends_leave_few_files(spark, scratch):
     assert table_files(table.read()).agg(F.max("files"), F.sum("readings")).first()[:] == (1, 300)
     table.compact()                                                       # nothing is left to do
     assert table.read(dt.date(2024, 6, 13)).count() == readings.filter("event_ts >= '2024-06-13'").count()
+
+
+def test_a_partial_batch_is_stored_within_its_wait(spark, scratch):
+    base = f"{scratch}/wait-{uuid.uuid4().hex[:8]}"
+    messages = scan_messages(spark, Dataset(data_dir("sf0.001")).path("sensor_messages"))
+    write_file_topic(messages.limit(0), f"{base}/topic")
+    query = si.start_ingest(read_file_topic(spark, f"{base}/topic", 1), f"{base}/table", f"{base}/rejects", f"{base}/ckpt")
+    try:
+        payload = '{"event_ts": "2024-06-15T01:00:00Z", "device_id": "d", "building": "A", "floor": 1}'
+        publish_file_topic(spark.createDataFrame([(payload,)] * 50, "value string"), f"{base}/topic", 1)
+        deadline = time.monotonic() + 10
+        while (stored := plan.stored_readings(spark, f"{base}/table").count()) < 50 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert stored == 50                              # no further record came
+    finally:
+        query.stop()
