@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import publish as pb
 from gridpulse.session import run_dir
+from gridpulse.schemas import READINGS
 from gridpulse.sources import Dataset, scan_devices, scan_readings, scan_samples, sinks
 from gridpulse.sources.topic import publish_file_topic
 
@@ -92,4 +93,4 @@ def cluster_readings(spark: SparkSession, root: str, target: str | None = None)
     omitted) partitioned by UTC date and ordered by hour and device, and return it."""
     target = target or run_dir(spark, "clustered-readings")
     sinks.cluster_readings(_readings(spark, root), target)
-    return scan_readings(spark, target)
+    return scan_readings(spark, target).select(*READINGS.names)

@@ -6,10 +6,11 @@ from __future__ import annotations
 import contextlib
 import io
 
+from gridpulse.operators import ingest as ig
 from gridpulse.plans import dashboard as db
 from gridpulse.plans import health as hl
-from gridpulse.plans import ingest as ig
 from gridpulse.plans import trips as tr
+from gridpulse.sources import Dataset, scan_messages
 from tests.conftest import data_dir
 
 
@@ -41,8 +42,9 @@ def test_device_history_pushes_device_and_time_bounds(spark):
 
 
 def test_latest_state_reads_only_its_columns(spark):
-    (scan,) = _scans(db.latest_per_device(spark, data_dir("sf0.01")))
-    assert "firmware" not in scan and "created_at" not in scan
+    scans = _scans(db.latest_per_device(spark, data_dir("sf0.01")))
+    assert all("firmware" not in scan and "created_at" not in scan for scan in scans)
+    assert sum("ReadSchema: struct<event_ts:timestamp,device_id:string>" in scan for scan in scans) == 1
 
 
 def test_trip_cleaning_is_pushed_and_zones_broadcast(spark):
@@ -57,8 +59,9 @@ def test_trip_cleaning_is_pushed_and_zones_broadcast(spark):
 
 
 def test_ingest_parses_once_inside_generated_code(spark):
-    tree = _plan(ig.split_rejects(spark, data_dir("sf0.01"))).split("\n\n")[0]
+    plan = _plan(ig.split_rejects(scan_messages(spark, Dataset(data_dir("sf0.01")).path("sensor_messages"))))
+    tree = plan.split("\n\n")[0]
     nodes = [line.lstrip(" +-:") for line in tree.splitlines()]
     assert sum(n.startswith("* Generate") for n in nodes) == 1
     assert all(n.startswith("* ") for n in nodes if n.startswith(("Filter", "Project", "* Filter", "* Project")))
-    assert "from_json" not in _plan(ig.split_rejects(spark, data_dir("sf0.01")))
+    assert "from_json" not in plan

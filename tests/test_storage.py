@@ -1,16 +1,18 @@
-"""The archive: no row is lost or doubled, and the dashboard shows the same."""
+"""Stored readings: the archive loses and doubles no row, and clustered files let reads skip data."""
 
 from __future__ import annotations
 
+import glob
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gridpulse.operators import telemetry as tm
 from gridpulse.plans import storage
 from gridpulse.plans.dashboard import SNAPSHOT_AS_OF
-from gridpulse.sources import Dataset, scan_readings
+from gridpulse.sources import Dataset, scan_readings, sinks
 from gridpulse.sources.commits import CommitLog
 from tests.conftest import data_dir, duck_over
 from tests.frames import compare
@@ -35,3 +37,14 @@ def test_archive_keeps_every_row_once_and_the_dashboard_as_it_was(spark, scratch
     for now, before in zip(shown(live), shown(readings)):
         assert compare(now.toArrow(), before.toArrow()) is None
     assert live.filter(F.col("id").isNull()).count() == readings.filter(F.col("id").isNull()).count()
+
+
+def test_clustered_files_are_few_and_sorted(spark, scratch):
+    path = f"{scratch}/clustered-{uuid.uuid4().hex[:8]}"
+    sinks.cluster_readings(scan_readings(spark, Dataset(data_dir("sf0.01")).path("readings")), path)
+    dates = glob.glob(f"{path}/event_date=*")
+    for file in glob.glob(f"{path}/*/*.parquet"):
+        rows = pq.read_table(file, columns=["event_ts", "device_id"], partitioning=None).to_pylist()
+        order = [(r["event_ts"].hour, r["device_id"]) for r in rows]
+        assert order == sorted(order)
+    assert len(glob.glob(f"{path}/*/*.parquet")) <= 2 * len(dates) + 8
