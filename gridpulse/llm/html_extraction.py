@@ -60,8 +60,10 @@ FEATURES = ([f"in {name}" for name in HINTS] + [f"tag {t}" for t in _TEXT_TAGS]
             + ["any", "short", "long", "links", "stop", "rights", "first", "last"])
 _COLUMN = {name: i for i, name in enumerate(FEATURES)}
 
+# A quote opens a value only right behind its equals sign, and a tag left open ends with the page, as in browsers.  No part
+# of the pattern gives back what it took, so a page is read once from front to back.
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>"
-                    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+                    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|$)", re.S)
 _RAW_END = {name: re.compile(rf"</{'(?:title|head)' if name == 'title' else name}(?=[\s/>])[^>]*>", re.I) for name in RAW}
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -134,10 +136,10 @@ def leaf_blocks(page: str) -> list[Block]:
             continue
         if stack and stack[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
             stack.pop()                              # a new block ends an open paragraph or heading
-        for i in range(len(stack) - 1, -1, -1):
+        for i in range(len(stack) - 1, -1, -1) if name in CLOSES else ():
             if stack[i][0] in SCOPES:
                 break
-            if stack[i][0] in CLOSES.get(name, ()):
+            if stack[i][0] in CLOSES[name]:
                 del stack[i:]
                 break
         words = [name, *re.findall(r"[a-z]+", " ".join(filter(None, (x for g in _NAMES.findall(m[3]) for x in g))).lower())]
