@@ -2,21 +2,25 @@
 
 Every text is reduced to a vector of transformed statistics.  Per language and source, a
 minimum-covariance-determinant estimate (centre and scatter of the most concentrated part of
-the vectors) is refined by concentration steps over all rows; a document whose squared
-Mahalanobis distance from its group's centre exceeds the limit is rejected.
-
-Groups with few documents are pooled with the other small groups of their language, and small
-languages with each other.  A pool that is still too small rejects nothing by distance.
-A missing or empty text has no words, fails the word rule and is not kept.  Missing languages and sources
+the vectors) is refined by concentration steps over all rows, from several starts; the start that
+ends with the smallest determinant counts.  A document whose squared Mahalanobis distance from its
+group's centre exceeds the limit is rejected.
+
+Each group's estimate is drawn towards that of its language, and that one towards the whole
+corpus, the more the fewer documents it has.  So every document is tested, however small its group
+or the table.  A document alone in its table, or among equal ones, has distance zero and stays.
+An empty table gives an empty result.  A missing or empty text has no words, fails the word rule and is not kept.  Missing languages and sources
 form groups of their own.  Repeated rows are judged alike, each on its own row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm.common import as_bytes, ngram_hashes, read_table, word_hashes
@@ -33,7 +37,7 @@ FEATURES = {"word_length": 0.08, "symbols": 0.05, "upper": 0.07, "digits": 0.05,
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 CORE_SHARE = 0.75        # share of a group's documents that its estimate rests on
-MIN_GROUP = 200          # documents a group needs for an estimate of its own
+PRIOR = 100              # documents that the wider estimate counts for when a group's is drawn to it
 STEPS = 3                # concentration steps
 MAX_DISTANCE = 40.0      # squared distance beyond which a document is an outlier
 
@@ -102,15 +106,13 @@ def _fails_rules(stats: str):
 
 
 def _pools(vectors: DataFrame) -> DataFrame:
-    """The estimate each (language, source) group belongs to, by its number of documents."""
-    sizes = vectors.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    name = lambda *c: F.to_json(F.struct(*c))
-    large = F.col("n") >= MIN_GROUP
-    own = sizes.withColumn("pool", F.when(large, name("lang", "source")).otherwise(name("lang")))
-    rest = own.where(~large).groupBy("pool").agg(F.sum("n").alias("pooled"))
-    return (own.join(rest, "pool", "left")
-            .select("lang", "source", F.when(large | (F.col("pooled") >= MIN_GROUP), F.col("pool"))
-                    .otherwise(F.lit("rest")).alias("pool")))
+    """Every vector once for its language and source, once for its language and once for the corpus."""
+    return vectors.select(F.explode(F.array(*_pool_names())).alias("pool"), "x")
+
+
+def _pool_names() -> list[Column]:
+    """Names of the group, the language and the corpus that a row's vector counts for."""
+    return [F.concat(F.lit(f"{len(c)}"), F.to_json(F.struct(*c)) if c else F.lit("")) for c in (["lang", "source"], ["lang"], [])]
 
 
 def _distance(x: str, model: str):
@@ -122,57 +124,104 @@ def _distance(x: str, model: str):
     return 2 * sum(rows[1:], rows[0])
 
 
-def _start(vectors: DataFrame) -> DataFrame:
-    """A first estimate per pool: medians, and quartile ranges as independent spreads."""
-    d, floors = len(FEATURES), list(FEATURES.values())
-    quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(d)]
-    spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(floors[i])) for i in range(d)]
-    precision = [1 / spread[i] ** 2 if i == j else F.lit(0.0) for i in range(d) for j in range(d)]
-    return (vectors.groupBy("pool").agg(F.count(F.lit(1)).alias("n"), *quartiles)
-            .select("pool", F.struct("n", F.array(*[F.col(f"q{i}")[1] for i in range(d)]).alias("centre"),
-                                     F.array(*precision).alias("precision")).alias("model")))
+def _starts(vectors: DataFrame) -> DataFrame:
+    """First estimates per pool, with independent spreads: quartile ranges around the medians, the least
+    spreads around the medians, and standard deviations around the means."""
+    d, floors = len(FEATURES), [F.lit(f) for f in FEATURES.values()]
+    x = [F.col("x")[i] for i in range(d)]
+    sums = vectors.groupBy("pool").agg(
+        *[F.percentile_approx(x[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(d)],
+        *[F.avg(x[i]).alias(f"m{i}") for i in range(d)], *[F.stddev_pop(x[i]).alias(f"s{i}") for i in range(d)])
+    medians = [F.col(f"q{i}")[1] for i in range(d)]
+    ranges = [(F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349 for i in range(d)]
+    choices = [(medians, ranges), (medians, floors), ([F.col(f"m{i}") for i in range(d)], [F.col(f"s{i}") for i in range(d)])]
+
+    def model(centre: list[Column], spread: list[Column]) -> Column:
+        precision = [1 / F.greatest(spread[i], floors[i]) ** 2 if i == j else F.lit(0.0) for i in range(d) for j in range(d)]
+        return F.struct(F.array(*centre).alias("centre"), F.array(*precision).alias("precision"))
+
+    return sums.select("pool", F.posexplode(F.array(*[model(*c) for c in choices])).alias("start", "model"))
+
+
+def core_estimate(n: np.ndarray, sums: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and scatter of the core share of a pool, from its rings in order of distance.
+
+    ``n``, ``sums`` and ``products`` hold each ring's number of vectors, their sum and the sum of their outer
+    products.  The last ring counts in part, so that the cores of all starts are equally large.
+    """
+    size = CORE_SHARE * n.sum()
+    share = np.clip((size - (np.cumsum(n) - n)) / n, 0.0, 1.0)
+    centre = share @ sums / size
+    return centre, np.tensordot(share, products, 1) / size - np.outer(centre, centre)
 
 
 def _concentrated(rings: pd.DataFrame) -> pd.DataFrame:
-    """Centre and precision of the innermost rings that hold the core share of one pool."""
+    """The next estimate of one pool from one start."""
     d, floors = len(FEATURES), np.array(list(FEATURES.values()))
     rings = rings.sort_values("ring")
-    total = rings["n"].sum()
-    inner = rings[(rings["n"].cumsum() - rings["n"]) < CORE_SHARE * total]
-    n = inner["n"].sum()
-    sums = np.array([inner[f"s{i}"].sum() for i in range(d)])
-    centre = sums / n
-    scatter = np.zeros((d, d))
+    n = rings["n"].to_numpy(float)
+    products = np.zeros((len(rings), d, d))
     for i in range(d):
         for j in range(i, d):
-            scatter[i, j] = scatter[j, i] = inner[f"p{i}_{j}"].sum() / n - centre[i] * centre[j]
+            products[:, i, j] = products[:, j, i] = rings[f"p{i}_{j}"]
+    centre, scatter = core_estimate(n, rings[[f"s{i}" for i in range(d)]].to_numpy(), products)
     # The inner part of a normal cloud is narrower than the whole: widen it back, then add the
-    # least spreads so that statistics that never vary cannot dominate.
-    scatter = scatter * 1.6 + np.diag(floors ** 2)
-    return pd.DataFrame({"pool": [rings["pool"].iloc[0]],
-                         "model": [{"n": int(total), "centre": centre.tolist(),
-                                    "precision": np.linalg.inv(scatter).ravel().tolist()}]})
+    # least spreads so that statistics that never vary cannot dominate.  An estimate from few
+    # vectors is less certain, and wider for it.
+    scatter = (scatter * 1.6 + np.diag(floors ** 2)) * (1 + (d + 1) / n.sum())
+    return pd.DataFrame({"pool": [rings["pool"].iloc[0]], "start": [rings["start"].iloc[0]],
+                         "model": [{"n": int(n.sum()), "centre": centre.tolist(), "scatter": scatter.ravel().tolist(),
+                                    "precision": np.linalg.inv(scatter).ravel().tolist(),
+                                    "log_determinant": float(np.linalg.slogdet(scatter)[1])}]})
+
+
+_MODEL_DDL = ("struct<n:bigint,centre:array<double>,scatter:array<double>,precision:array<double>,"
+              "log_determinant:double>")
 
 
 def outlier_models(vectors: DataFrame) -> DataFrame:
-    """Robust centre and precision per pool, from rows of ``pool`` and vector ``x``.
+    """Robust centre, scatter and precision per pool, from rows of ``pool`` and vector ``x``.
 
     Each concentration step is one aggregation: rows are summed per ring of equal distance, so a
     pool of any size arrives as a few hundred rows, and the rings up to the core share form
-    the next estimate.
+    the next estimate.  Of the estimates that the starts lead to, the one with the smallest determinant stays.
     """
     d = len(FEATURES)
-    model = broadcast_if_small(checkpointed(_start(vectors)))
+    model = broadcast_if_small(checkpointed(_starts(vectors)))
     for _ in range(STEPS):
         ring = F.floor(F.log2(F.least(_distance("x", "model"), F.lit(1e6)) + 2 ** -6) * 8).cast("int")
-        rings = (vectors.join(model, "pool").groupBy("pool", ring.alias("ring"))
+        rings = (vectors.join(model, "pool").groupBy("pool", "start", ring.alias("ring"))
                  .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(d)],
                       *[F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"p{i}_{j}")
                         for i in range(d) for j in range(i, d)]))
-        fitted = rings.groupBy("pool").applyInPandas(
-            _concentrated, "pool string, model struct<n:bigint,centre:array<double>,precision:array<double>>")
+        fitted = rings.groupBy("pool", "start").applyInPandas(_concentrated, f"pool string, start int, model {_MODEL_DDL}")
         model = broadcast_if_small(checkpointed(fitted))
-    return model
+    return model.groupBy("pool").agg(F.min_by("model", F.struct("model.log_determinant", "start")).alias("model"))
+
+
+def drawn_together(own: dict, wider: dict) -> dict:
+    """An estimate drawn towards a wider one that counts for ``PRIOR`` documents.
+
+    The result is the centre and scatter of the mixture of both, so a small group that lies apart gets
+    a wide scatter in that direction instead of losing its documents.
+    """
+    share = own["n"] / (own["n"] + PRIOR)
+    a, b = np.asarray(own["centre"]), np.asarray(wider["centre"])
+    scatter = (share * np.asarray(own["scatter"]) + (1 - share) * np.asarray(wider["scatter"])
+               + share * (1 - share) * np.outer(a - b, a - b).ravel())
+    return {"n": own["n"], "centre": share * a + (1 - share) * b, "scatter": scatter}
+
+
+def _group_models(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Final centre and precision per language and source from its own, its language's and the corpus's estimate."""
+    d = len(FEATURES)
+    for groups in batches:
+        rows = []
+        for own, language, corpus in zip(groups["m0"], groups["m1"], groups["m2"]):
+            model = drawn_together(own, drawn_together(language, corpus))
+            rows.append({"centre": model["centre"].tolist(),
+                         "precision": np.linalg.inv(model["scatter"].reshape(d, d)).ravel().tolist()})
+        yield pd.DataFrame({"__lang": groups["lang"], "__source": groups["source"], "__model": rows})
 
 
 def judge_quality(docs: DataFrame, verdict: str = "quality_verdict") -> DataFrame:
@@ -183,12 +232,13 @@ def judge_quality(docs: DataFrame, verdict: str = "quality_verdict") -> DataFram
     stats = F.arrow_udf(_statistics, _STATS_DDL)(F.col("text").cast("binary"))
     vectors = (checkpointed(docs.select("lang", "source", stats.alias("s"))).where(~_fails_rules("s"))
                .select("lang", "source", F.col("s.x").alias("x")))
-    pools = checkpointed(_pools(vectors))
-    same = lambda a, b: a["lang"].eqNullSafe(b["lang"]) & a["source"].eqNullSafe(b["source"])
-    small = broadcast_if_small(pools)
-    models = outlier_models(vectors.join(small, same(vectors, small)).select("pool", "x"))
-    known = (small.join(models, "pool").where(F.col("model.n") >= MIN_GROUP)
-             .select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), F.col("model").alias("__model")))
+    models = checkpointed(outlier_models(_pools(vectors)))
+    groups = vectors.select("lang", "source").distinct()
+    for level, name in enumerate(_pool_names()):
+        groups = groups.withColumn("__pool", name).join(
+            models.select(F.col("pool").alias("__pool"), F.col("model").alias(f"m{level}")), "__pool").drop("__pool")
+    types = ", ".join(f"__{c} {vectors.schema[c].dataType.simpleString()}" for c in ("lang", "source"))
+    known = groups.mapInPandas(_group_models, f"{types}, __model struct<centre:array<double>,precision:array<double>>")
     judged = docs.withColumn("__stats", stats).join(
         broadcast_if_small(checkpointed(known)),
         F.col("lang").eqNullSafe(F.col("__lang")) & F.col("source").eqNullSafe(F.col("__source")), "left")
