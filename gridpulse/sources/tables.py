@@ -65,5 +65,5 @@ def scan_zones(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     ``fmt="parquet"``) reads a Parquet copy with the same columns."""
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if fmt == "csv":
-        return spark.read.schema(schemas.ZONES).option("header", True).csv(path)
+        return spark.read.schema(schemas.ZONES).option("header", True).option("escape", '"').csv(path)
     return _scan(spark, schemas.ZONES, path)
