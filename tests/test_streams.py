@@ -21,7 +21,7 @@ from gridpulse.operators import telemetry as tm
 from gridpulse.plans import dashboard as db
 from gridpulse.plans import ingest as plan
 from gridpulse.schemas import LATEST_COLUMNS, READING_COLUMNS, READINGS
-from gridpulse.sources import Dataset, scan_messages, scan_readings, sinks
+from gridpulse.sources import Dataset, reading_table, scan_messages, scan_readings, sinks
 from gridpulse.sources.commits import CommitLog
 from gridpulse.sources.reading_table import MERGE_AT, ReadingTable, table_files
 from gridpulse.sources.topic import (
@@ -344,6 +344,19 @@ def test_many_small_appends_leave_few_files(spark, scratch):
     assert table.read(dt.date(2024, 6, 13)).count() == readings.filter("event_ts >= '2024-06-13'").count()
 
 
+def test_a_merge_writes_each_file_in_a_task_of_its_own(spark, scratch, monkeypatch):
+    readings = scan_readings(spark, Dataset(data_dir("odd")).path("readings"))
+    table = ReadingTable(spark, f"{scratch}/spread-{uuid.uuid4().hex[:8]}")
+    table.create()
+    table.append(readings)
+    parts = table.log.newest()[1]["parts"]
+    sizes = [sum(table.log.size(date, p)[0] for p in names) for date, names in parts.items()]
+    monkeypatch.setattr(reading_table, "FILE_BYTES", max(sizes) // 9)
+    assert table.merge(parts, 1)
+    assert table_files(table.read()).agg(F.sum("files"), F.sum("readings")).first()[:] == (
+        sum(max(1, size // (max(sizes) // 9)) for size in sizes), readings.count())
+
+
 def test_a_partial_batch_is_stored_within_its_wait(spark, scratch):
     base = f"{scratch}/wait-{uuid.uuid4().hex[:8]}"
     messages = scan_messages(spark, Dataset(data_dir("sf0.001")).path("sensor_messages"))
