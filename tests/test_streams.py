@@ -55,6 +55,15 @@ def test_batched_ingest_writes_bounded_batches(spark):
     assert max(per_batch) <= 50
 
 
+def test_batches_of_several_streams_are_written_side_by_side(spark):
+    stored = plan.batched_ingest(spark, data_dir("sf0.001"), rows=20)
+    table = stored.inputFiles()[0].partition("/event_date=")[0]
+    last_batches = CommitLog(spark, table).newest()[1]["runs"]
+    assert len(last_batches) > 1                                          # each stream has a checkpoint of its own
+    assert sum(last_batches.values()) + len(last_batches) >= 280 // 20
+    assert max(r["count"] for r in stored.groupBy("created_at").count().collect()) <= 20
+
+
 def test_resume_equals_one_run_and_quarantines_once(spark, scratch):
     root = data_dir("sf0.001")
     base = f"{scratch}/resume-{uuid.uuid4().hex[:8]}"
